@@ -31,13 +31,16 @@ def number_rows(
     group: Sequence[str] = (),
     name: str = "seq",
     size_name: str | None = None,
+    carry_first: dict[str, str] | None = None,
 ) -> DataFrame:
     """``df`` plus ``name``: the 1-based position of each row within its group in ``order``.
 
     ``order`` entries may carry a direction and null placement (``F.col(x).desc()``).
-    With ``size_name`` the group's row count is added too.  Ties in ``order`` get
-    distinct, arbitrary positions.
+    With ``size_name`` the group's row count is added too.  ``carry_first`` maps a
+    column to a new name holding that column's value on the group's first row.
+    Ties in ``order`` get distinct, arbitrary positions.
     """
+    carry_first = carry_first or {}
     keys = [F.col(g).asc_nulls_first() for g in group] + [_as_col(o) for o in order]
     ordered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
                .withColumn(_P, F.spark_partition_id())
@@ -45,7 +48,10 @@ def number_rows(
     # Fix partition ids and positions once, so both uses below see the same numbering.
     ordered = cut_lineage(ordered)
 
-    pieces = ordered.groupBy(_P, *group).agg(F.count(F.lit(1)).alias("_n"), F.min(_M).alias("_m0"))
+    pieces = ordered.groupBy(_P, *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_M).alias("_m0"),
+        *[F.min_by(src, _M).alias(f"_first_{dst}") for src, dst in carry_first.items()],
+    )
     by_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
     pieces = pieces.withColumn(
         "_before",
@@ -53,13 +59,15 @@ def number_rows(
     )
     if size_name:
         pieces = pieces.withColumn(size_name, F.sum("_n").over(by_group))
+    for dst in carry_first.values():
+        pieces = pieces.withColumn(dst, F.min_by(f"_first_{dst}", _P).over(by_group)).drop(f"_first_{dst}")
     pieces = pieces.drop("_n")
 
     renamed = {c: f"_k{i}" for i, c in enumerate([_P, *group])}
     side = lookup_side(pieces.withColumnsRenamed(renamed))
     cond = [ordered[c].eqNullSafe(side[renamed[c]]) for c in [_P, *group]]
     joined = ordered.join(side, cond, "inner")
-    extra = [F.col(size_name)] if size_name else []
+    extra = ([F.col(size_name)] if size_name else []) + [F.col(d) for d in carry_first.values()]
     out = joined.select(
         *[ordered[c] for c in df.columns],
         (F.col("_before") + (ordered[_M] - F.col("_m0")) + 1).alias(name),

@@ -8,6 +8,7 @@ fresh folder of its own, which is the case in tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -38,8 +39,13 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     return checkpoint_root(spark).rsplit("/", 1)[0] + "/gaugework-output"
 
 
-def job_dir(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    return f"{output_root(spark, output_dir)}/{job}"
+def job_dir(spark: SparkSession, job: str, output_dir: str | None = None, source: str = "") -> str:
+    """Output folder of ``job``.  Without ``output_dir`` the default folder is keyed by the
+    input folder ``source``, so runs over different inputs never reuse each other's outputs."""
+    if output_dir:
+        return f"{output_dir.rstrip('/')}/{job}"
+    key = hashlib.sha1(source.encode()).hexdigest()[:12] if source else "default"
+    return f"{output_root(spark)}/{key}/{job}"
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
