@@ -45,6 +45,8 @@ def query(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_body(files[n].read_text())}\n)" for n in order)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
