@@ -5,10 +5,16 @@ from __future__ import annotations
 import inspect
 
 from gaugework.plans import jobs
+from gaugework.streaming import jobs as stream_jobs
 
-JOBS = {name: fn for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]}
+
+def _jobs_of(module) -> dict:
+    return {name: fn for name, fn in vars(module).items()
+            if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]}
+
+
+JOBS = {**_jobs_of(jobs), **_jobs_of(stream_jobs)}
 
 
 def side_output_kwargs(name: str, out_dir: str) -> dict:
