@@ -32,9 +32,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters that count as white space around a value: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_value(c: Column | str) -> Column:
@@ -45,9 +50,8 @@ def parse_value(c: Column | str) -> Column:
 
 def parse_time(c: Column | str) -> Column:
     """Day text to ``timestamp_ntz``; an offset is ignored, anything else is null."""
-    s = strip_space(c)
-    local = F.regexp_extract(s, TIME_PATTERN, 1)
-    return F.when(s.rlike(TIME_PATTERN), local.try_cast("timestamp_ntz"))
+    local = F.regexp_extract(strip_space(c), TIME_PATTERN, 1)
+    return F.nullif(local, F.lit("")).try_cast("timestamp_ntz")
 
 
 def parse_instant(c: Column | str) -> Column:
@@ -58,6 +62,7 @@ def parse_instant(c: Column | str) -> Column:
     """
     s = strip_space(c)
     local = F.regexp_extract(s, INSTANT_PATTERN, 1)
-    offset = F.regexp_extract(s, INSTANT_PATTERN, 5)
+    # After a full match, whatever follows the date-time part is the offset.
+    offset = F.substring(s, F.length(local) + 1, 8)
     with_zone = F.concat(local, F.when(offset == "", F.lit("Z")).otherwise(offset))
-    return F.when(s.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))
+    return F.when(local != "", with_zone.try_cast("timestamp"))
