@@ -9,7 +9,7 @@ from gaugework.functions.parsing import (
     parse_value,
     strip_space,
 )
-from gaugework.functions.numeric import exact_mean_parts, percentage, round2
+from gaugework.functions.numeric import exact_mean_parts, is_missing, is_zero, percentage, round2
 from gaugework.functions.text import format_day, join_ids, remove_token, time_range_string
 
 __all__ = [
@@ -18,6 +18,8 @@ __all__ = [
     "INSTANT_PATTERN",
     "exact_mean_parts",
     "format_day",
+    "is_missing",
+    "is_zero",
     "join_ids",
     "parse_instant",
     "parse_time",

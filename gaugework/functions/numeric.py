@@ -34,3 +34,13 @@ def exact_mean_parts(value: Column) -> tuple[Column, Column, Column]:
 def mean_from_parts(dec_sum: Column, dec_rows: Column, rows: Column, double_mean: Column) -> Column:
     exact = F.try_divide(dec_sum.cast("double"), dec_rows.cast("double"))
     return F.when((dec_rows == rows) & dec_sum.isNotNull(), exact).otherwise(double_mean)
+
+
+def is_missing(c: Column) -> Column:
+    """True when the value is absent; a floating NaN counts as absent too. Never null."""
+    return c.isNull() | F.coalesce(F.isnan(c), F.lit(False))
+
+
+def is_zero(c: Column) -> Column:
+    """True when the value equals zero (negative zero included); false when absent."""
+    return F.coalesce(c == 0, F.lit(False))

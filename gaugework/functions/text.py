@@ -25,13 +25,15 @@ def join_ids(ids: Column) -> Column:
     return F.array_join(ids, ",")
 
 
-def time_range_string(as_of: str, days: int) -> Column:
+def time_range_string(as_of: str | Column, days: int) -> Column:
     """``start/end`` for the ``days`` before ``as_of``, both as UTC ``yyyy-MM-ddTHH:mm:ssZ``.
 
-    The instants are built as epoch seconds, so the session time zone does not
-    shift them; formatting goes through a zone-free timestamp.
+    ``as_of`` is an ISO instant text or a timestamp column.  The instants are built
+    as epoch seconds, so the session time zone does not shift them; formatting goes
+    through a zone-free timestamp.
     """
-    end = F.unix_seconds(parse_instant(F.lit(as_of)))
+    instant = parse_instant(F.lit(as_of)) if isinstance(as_of, str) else as_of
+    end = F.unix_seconds(instant)
     start = end - F.lit(int(days) * 86400)
 
     def fmt(seconds: Column) -> Column:

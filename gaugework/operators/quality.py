@@ -40,8 +40,13 @@ def count_sites(readings: DataFrame) -> DataFrame:
     return readings.agg(F.count_distinct(SITE_ID).alias("unique_sites"))
 
 
-def profile_observations(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station id over the joined readings: rows, parsed non-null, missing and zero counts, rates."""
+def site_quality_counts(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station id over the station-joined readings: rows, parsed non-null, missing and zero counts.
+
+    Readings are counted per id before meeting the stations, and the counts are
+    scaled by the number of station rows sharing the id, which is what the join
+    would have multiplied them by.
+    """
     value = parse_value("value")
     per_site = readings.groupBy(SITE_ID).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -50,19 +55,28 @@ def profile_observations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
     scaled = _with_multiplicity(per_site, stations)
     k = F.col("_k")
-    out = scaled.select(
+    return scaled.select(
         SITE_ID,
         (F.col("_rows") * k).alias("total_rows"),
         (F.col("_nonnull") * k).alias("total_non_null_obs"),
         ((F.col("_rows") - F.col("_nonnull")) * k).alias("missing_value_count"),
         (F.col("_zeros") * k).alias("zero_value_count"),
     )
-    return out.withColumns({
+
+
+def site_quality_rates(counts: DataFrame) -> DataFrame:
+    """Adds ``missing_pct`` (of all rows) and ``zero_pct`` (of non-null rows), rounded to two places."""
+    return counts.withColumns({
         "missing_pct": round2(percentage(F.col("missing_value_count"), F.col("total_rows"))),
         "zero_pct": round2(percentage(F.col("zero_value_count"), F.col("total_non_null_obs"))),
     })
 
 
+def profile_observations(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station id over the joined readings: rows, parsed non-null, missing and zero counts, rates."""
+    return site_quality_rates(site_quality_counts(readings, stations))
+
+
 def top_zero_sites(profile: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` station ids with the most zero readings, ranked (ties by id)."""
     top = profile.orderBy(F.desc("zero_value_count"), F.asc(SITE_ID)).limit(n)
