@@ -54,15 +54,24 @@ def parse_time(c: Column | str) -> Column:
     return F.nullif(local, F.lit("")).try_cast("timestamp_ntz")
 
 
+def _has_offset(s: Column) -> Column:
+    """For text that matches ``INSTANT_PATTERN``: whether it ends with an offset.
+
+    ``Z`` ends it, or a sign stands five (``+HHMM``) or six (``+HH:MM``) characters
+    from the end of text longer than a bare date; the date-time part has no sign
+    there, so plain character tests replace a second pattern match.
+    """
+    def sign_at(k: int) -> Column:
+        return F.substring(s, -k, 1).isin("+", "-")
+    return F.endswith(s, F.lit("Z")) | ((F.length(s) > 10) & (sign_at(5) | sign_at(6)))
+
+
 def parse_instant(c: Column | str) -> Column:
     """ISO date-time text to a UTC ``timestamp``; text without an offset is read as UTC.
 
-    The offset is always made explicit before the cast, so the result does not
-    depend on the session time zone.
+    The offset is always made explicit before the cast (``Z`` is appended where
+    none is given), so the result does not depend on the session time zone.
     """
     s = strip_space(c)
-    local = F.regexp_extract(s, INSTANT_PATTERN, 1)
-    # After a full match, whatever follows the date-time part is the offset.
-    offset = F.substring(s, F.length(local) + 1, 8)
-    with_zone = F.concat(local, F.when(offset == "", F.lit("Z")).otherwise(offset))
-    return F.when(local != "", with_zone.try_cast("timestamp"))
+    with_zone = F.concat(s, F.when(_has_offset(s), F.lit("")).otherwise(F.lit("Z")))
+    return F.when(s.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))

@@ -25,16 +25,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    A small input stored as one large row group is read by a single task, and
+    the parsing that follows would run on one core.  A large input already has
+    far more splits than cores and is returned unchanged, so no shuffle is added
+    where the data is big.  Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "station_features")
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "daily_readings")
+    return spread(read_table(spark, root, "daily_readings"))
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "reading_pages")
+    return spread(read_table(spark, root, "reading_pages"))
 
 
 def parameter_catalog(spark: SparkSession, root: str) -> DataFrame:
