@@ -22,7 +22,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugework.operators.joins import lookup_side
+from gaugework.operators.joins import derived_side, join_on_keys
 from gaugework.operators.series import SERIES
 
 # Factors that turn the MAD and the mean absolute deviation into a standard deviation
@@ -34,24 +34,23 @@ SUSPECT_THRESHOLD = 3.5
 
 def series_center_scale(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per series: rows, median, MAD, mean absolute deviation and the resulting scale."""
-    medians = clean.groupBy(*SERIES).agg(
+    medians = derived_side(clean.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", 0.5, accuracy).alias("median"))
-    side = lookup_side(medians)
-    deviations = clean.join(side, list(SERIES)).select(
+        F.percentile_approx("value", 0.5, accuracy).alias("median")))
+    deviations = join_on_keys(clean, medians, list(SERIES)).select(
         *SERIES, F.abs(F.col("value") - F.col("median")).alias("_ad"))
     spread = deviations.groupBy(*SERIES).agg(
         F.percentile_approx("_ad", 0.5, accuracy).alias("mad"),
         F.avg("_ad").alias("mean_abs_dev"))
     scale = (F.when(F.col("mad") > 0, F.col("mad") * MAD_TO_SD)
              .when(F.col("mean_abs_dev") > 0, F.col("mean_abs_dev") * MEAN_AD_TO_SD))
-    return medians.join(spread, list(SERIES)).withColumn("scale", scale)
+    return join_on_keys(medians, spread, list(SERIES)).withColumn("scale", scale)
 
 
 def anomaly_scores(clean: DataFrame, threshold: float = SUSPECT_THRESHOLD, accuracy: int = 10_000) -> DataFrame:
     """Every cleaned reading with its series median and MAD, its score and a suspect flag."""
-    params = lookup_side(series_center_scale(clean, accuracy))
-    scored = clean.join(params, list(SERIES), "left")
+    params = derived_side(series_center_scale(clean, accuracy))
+    scored = join_on_keys(clean, params, list(SERIES), "left")
     score = F.coalesce(F.abs(F.col("value") - F.col("median")) / F.col("scale"), F.lit(0.0))
     return scored.select(
         "id", *SERIES, "time", "value", "median", "mad", score.alias("score"),

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugework.operators.joins import lookup_side
+from gaugework.operators.joins import derived_side
 
 
 def approx_distinct_sites(readings: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -21,7 +21,7 @@ def approx_distinct_sites(readings: DataFrame, rsd: float = 0.01, exact_below: i
     est = readings.groupBy("parameter_code").agg(
         F.approx_count_distinct("monitoring_location_id", rsd).alias("_est"),
         F.count(F.lit(1)).alias("rows"))
-    small = lookup_side(est.where(F.col("_est") < exact_below).select(F.col("parameter_code").alias("_code")))
+    small = derived_side(est.where(F.col("_est") < exact_below).select(F.col("parameter_code").alias("_code")))
     exact = (readings.join(small, readings["parameter_code"].eqNullSafe(small["_code"]), "left_semi")
              .groupBy("parameter_code").agg(F.count_distinct("monitoring_location_id").alias("_exact")))
     joined = est.join(exact, "parameter_code", "left")

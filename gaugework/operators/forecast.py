@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugework.operators.joins import join_on_keys
 from gaugework.operators.series import SERIES, daily_means
 
 MIN_PAIRS = 3
@@ -65,7 +66,7 @@ def forecast_backtest(clean: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame
     held = marked.where(F.col("day") == F.col("_held")).select(
         *SERIES, F.col("day").alias("held_day"), F.col("value").alias("actual"))
     fit = fit_next_day(train, min_pairs)
-    joined = fit.join(held, list(SERIES)).where(F.col("held_day") == F.col("forecast_day"))
+    joined = join_on_keys(fit, held, list(SERIES)).where(F.col("held_day") == F.col("forecast_day"))
     return joined.select(
         *SERIES, "held_day", "actual", "forecast", "model", "pairs",
         F.col("last_value").alias("persistence"),
