@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a reference result."""
+"""Order-insensitive comparison of a Spark result with the result of the same query in SQL."""
 
 from __future__ import annotations
 
