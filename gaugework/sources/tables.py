@@ -25,18 +25,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, fan_out: int = 8) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the session has cores.
 
     A small input stored as one large row group is read by a single task, and
-    the parsing that follows would run on one core.  A large input already has
+    the parsing that follows would run on one core.  Each split is spread over at
+    most ``fan_out`` tasks (never more than the cores), so a tiny table does not
+    become thousands of empty tasks on a large cluster.  A large input already has
     far more splits than cores and is returned unchanged, so no shuffle is added
     where the data is big.  Filters and column pruning still reach the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(min(cores, splits * fan_out))
 
 
 def stations(spark: SparkSession, root: str) -> DataFrame:
