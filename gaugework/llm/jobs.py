@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugework.llm.byte_bpe import default_rank_file, read_ranks, token_digests
 from gaugework.llm.license_scan import document_licenses
+from gaugework.llm.quality_classifier import score_documents
 from gaugework.llm.quality_rules import apply_quality_rules
 from gaugework.llm.sharding import document_shards
+from gaugework.llm.simhash import near_duplicates
 from gaugework.sources.tables import read_table
 
 
@@ -29,3 +31,13 @@ def shards(spark: SparkSession, root: str) -> DataFrame:
 def licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices found in every document."""
     return document_licenses(read_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document scored for quality by its nearest labelled neighbours."""
+    return score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest document of its near-duplicate group."""
+    return near_duplicates(read_table(spark, root, "documents"))

@@ -20,6 +20,8 @@ Further columns of the input are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +43,23 @@ CANDIDATES = {
 }
 
 
-def _repeated_window_words(hashes: str) -> Column:
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _repeated_window_words(hashes: Column) -> Column:
     """Words covered by windows whose hash occurs at least twice among ``hashes``."""
-    ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    # Neighbours in hash order share a hash exactly when the window repeats.
-    flagged = F.aggregate(
-        ordered,
-        F.struct(F.lit(None).cast("long").alias("h"), F.lit(-1).alias("i"), F.array().cast("array<int>").alias("at")),
-        lambda acc, x: F.struct(
-            x["h"].alias("h"), x["i"].alias("i"),
-            F.when(acc["h"] == x["h"], F.concat(acc["at"], F.array(acc["i"], x["i"]))).otherwise(acc["at"]).alias("at")),
-        lambda acc: F.array_sort(F.array_distinct(acc["at"])))
+    ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+
+    def repeated(rows: Column) -> Column:
+        # In hash order a window that repeats has a neighbour with the same hash.
+        return F.filter(rows, lambda x, i: F.coalesce(x["h"] == F.get(rows, i - 1)["h"], F.lit(False))
+                        | F.coalesce(x["h"] == F.get(rows, i + 1)["h"], F.lit(False)))
+
+    places = F.sort_array(F.transform(bind(ordered, repeated), lambda x: x["i"]))
     return F.aggregate(
-        flagged,
+        places,
         F.struct(F.lit(-WINDOW_WORDS).alias("last"), F.lit(0).cast("long").alias("n")),
         lambda acc, i: F.struct(i.alias("last"), (acc["n"] + F.least(F.lit(WINDOW_WORDS), i - acc["last"])).alias("n")),
         lambda acc: acc["n"])
@@ -68,19 +74,21 @@ def text_counts(docs: DataFrame, keep: list[str], text: str = "text") -> DataFra
                        .otherwise(F.split(trimmed, SPACE + "+")).alias("_words"),
                        F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^ \t-\r]")).alias("_lines"))
     n_words = F.size("_words")
-    windows = F.when(n_words >= WINDOW_WORDS, F.transform(
-        F.sequence(F.lit(1), n_words - (WINDOW_WORDS - 1)),
-        lambda i: F.xxhash64(F.slice("_words", i, WINDOW_WORDS)))).otherwise(F.array().cast("array<long>"))
+    windows = F.when(n_words >= WINDOW_WORDS, bind(
+        F.transform("_words", lambda w: F.xxhash64(w)),
+        lambda hashes: F.transform(F.sequence(F.lit(1), F.size(hashes) - (WINDOW_WORDS - 1)),
+                                   lambda i: F.xxhash64(F.slice(hashes, i, WINDOW_WORDS))))
+    ).otherwise(F.array().cast("array<long>"))
     rows = rows.select(
         *keep, n_words.cast("long").alias("n_words"),
-        (F.char_length("_text") - F.regexp_count("_text", F.lit(SPACE))).cast("long").alias("word_chars"),
+        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count("_text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         windows.alias("_windows"))
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    return rows.withColumn("n_repeat_words", F.when(repeats, _repeated_window_words("_windows"))
+    return rows.withColumn("n_repeat_words", F.when(repeats, _repeated_window_words(F.col("_windows")))
                            .otherwise(F.lit(0).cast("long"))).drop("_windows")
 
 
