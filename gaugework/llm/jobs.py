@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugework.llm.byte_bpe import default_rank_file, read_ranks, token_digests
 from gaugework.llm.license_scan import document_licenses
+from gaugework.llm.line_dedup import dedup_lines
+from gaugework.llm.mixing import mix_sources
 from gaugework.llm.quality_classifier import score_documents
 from gaugework.llm.quality_rules import apply_quality_rules
 from gaugework.llm.sharding import document_shards
@@ -41,3 +43,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the smallest document of its near-duplicate group."""
     return near_duplicates(read_table(spark, root, "documents"))
+
+
+def unique_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat elsewhere, exactly or nearly."""
+    return dedup_lines(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its chance to be sampled and whether it was."""
+    return mix_sources(read_table(spark, root, "documents"))

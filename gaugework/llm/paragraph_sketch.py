@@ -126,14 +126,13 @@ def compare_batch(old: list[str], new: list[str]) -> pd.DataFrame:
                          "likeness": 1 - apart / np.maximum(total, 1), "removed": removed, "added": added})
 
 
-@F.pandas_udf(COMPARED)
-def _compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    for old, new in batches:
-        parts = [compare_batch(old.iloc[i:i + BATCH_TEXTS].tolist(), new.iloc[i:i + BATCH_TEXTS].tolist())
-                 for i in range(0, len(old), BATCH_TEXTS)]
-        yield pd.concat(parts, ignore_index=True) if parts else compare_batch([], [])
-
-
 def compare_versions(old: Column, new: Column) -> Column:
     """A struct with both fingerprints, ``likeness`` (0 to 1) and the digests ``removed`` and ``added``."""
-    return _compared(F.coalesce(old, F.lit("")), F.coalesce(new, F.lit("")))
+    @F.pandas_udf(COMPARED)
+    def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for before, after in batches:
+            parts = [compare_batch(before.iloc[i:i + BATCH_TEXTS].tolist(), after.iloc[i:i + BATCH_TEXTS].tolist())
+                     for i in range(0, len(before), BATCH_TEXTS)]
+            yield pd.concat(parts, ignore_index=True) if parts else compare_batch([], [])
+
+    return compared(F.coalesce(old, F.lit("")), F.coalesce(new, F.lit("")))
