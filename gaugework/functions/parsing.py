@@ -24,7 +24,7 @@ TIME_PATTERN = (
 # An instant: ISO date-time with an optional offset; no offset means UTC.
 INSTANT_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?)"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
 
@@ -57,13 +57,13 @@ def parse_time(c: Column | str) -> Column:
 def _has_offset(s: Column) -> Column:
     """For text that matches ``INSTANT_PATTERN``: whether it ends with an offset.
 
-    ``Z`` ends it, or a sign stands five (``+HHMM``) or six (``+HH:MM``) characters
+    ``Z`` ends it, or a sign stands three (``+HH``), five (``+HHMM``) or six (``+HH:MM``) characters
     from the end of text longer than a bare date; the date-time part has no sign
     there, so plain character tests replace a second pattern match.
     """
     def sign_at(k: int) -> Column:
         return F.substring(s, -k, 1).isin("+", "-")
-    return F.endswith(s, F.lit("Z")) | ((F.length(s) > 10) & (sign_at(5) | sign_at(6)))
+    return F.endswith(s, F.lit("Z")) | ((F.length(s) > 10) & (sign_at(3) | sign_at(5) | sign_at(6)))
 
 
 def parse_instant(c: Column | str) -> Column:
@@ -74,4 +74,8 @@ def parse_instant(c: Column | str) -> Column:
     """
     s = strip_space(c)
     with_zone = F.concat(s, F.when(_has_offset(s), F.lit("")).otherwise(F.lit("Z")))
+    with_zone = F.when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00Z"))).otherwise(with_zone)
+    # Minutes end at the sixteenth character; the cast wants seconds after them.
+    with_zone = F.when((F.length(s) >= 16) & (F.substring(with_zone, 17, 1) != ":"),
+                       F.concat(F.substring(with_zone, 1, 16), F.lit(":00"), F.substring(with_zone, 17, 20))).otherwise(with_zone)
     return F.when(s.rlike(INSTANT_PATTERN), with_zone.try_cast("timestamp"))

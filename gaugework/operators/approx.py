@@ -1,70 +1,27 @@
-"""Approximate counters for very large readings tables: distinct stations and hot stations."""
+"""Counters for very large readings tables: distinct stations and hot stations."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugework.operators.joins import derived_side
+from gaugework.workspace import cut_lineage
 
 
-def approx_distinct_sites(readings: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Per parameter code: estimated distinct stations (HyperLogLog++) and exact row count.
+def approx_distinct_sites(readings: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per parameter code: estimated distinct stations and exact row count, in one pass.
 
-    Codes whose estimate is below ``exact_below`` are counted exactly instead, from
-    distinct (code, station) pairs of those codes only.
+    A theta sketch is exact until it holds ``2 ** log_size`` stations and stays within about
+    one percent beyond.
     """
-    est = readings.groupBy("parameter_code").agg(
-        F.approx_count_distinct("monitoring_location_id", rsd).alias("_est"),
-        F.count(F.lit(1)).alias("rows"))
-    small = derived_side(est.where(F.col("_est") < exact_below).select(F.col("parameter_code").alias("_code")))
-    exact = (readings.join(small, readings["parameter_code"].eqNullSafe(small["_code"]), "left_semi")
-             .groupBy("parameter_code").agg(F.count_distinct("monitoring_location_id").alias("_exact")))
-    joined = est.join(exact, "parameter_code", "left")
-    return joined.select("parameter_code", F.coalesce("_exact", "_est").cast("long").alias("stations_estimate"), "rows")
-
-
-def _partition_heavy_hitters(key: str, epsilon: float):
-    """Per partition: keys holding at least ``epsilon`` of the partition's rows, with their
-    exact partition counts, plus one row carrying the partition's total."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        total = 0
-        for b in batches:
-            total += len(b)
-            counts.update(b[key].value_counts(dropna=False).to_dict())
-        cut = epsilon * total
-        keep = [(k, n) for k, n in counts.items() if n >= cut]
-        yield pd.DataFrame({
-            "key": [None if pd.isna(k) else k for k, _ in keep] + [None],
-            "n": [n for _, n in keep] + [0],
-            "rows": [0] * len(keep) + [total],
-            "is_total": [False] * len(keep) + [True],
-        })
+    sketch = F.expr(f"theta_sketch_agg(monitoring_location_id, {log_size})")
+    return (readings.groupBy("parameter_code").agg(sketch.alias("_sketch"), F.count(F.lit(1)).alias("rows"))
+            .select("parameter_code", F.expr("theta_sketch_estimate(_sketch)").cast("long").alias("stations_estimate"), "rows"))
 
-    return run
 
-
-def approx_busiest_sites(readings: DataFrame, min_share: float = 0.0095, epsilon: float = 0.0005) -> DataFrame:
-    """Stations holding at least ``min_share`` of all readings, found in one pass.
-
-    Each partition keeps only keys with at least ``epsilon`` of its own rows, so a
-    key's summed estimate falls short of its true count by at most ``epsilon * N``
-    and each partition sends at most ``1 / epsilon`` keys.  The default thresholds
-    report every station with 1 % or more and none below 0.9 %, each share within
-    0.0005 of the truth.
-    """
-    schema = "key string, n long, rows long, is_total boolean"
-    partial = readings.select(F.col("monitoring_location_id").alias("key")).mapInPandas(
-        _partition_heavy_hitters("key", epsilon), schema)
-    merged = partial.groupBy("key", "is_total").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-    total = merged.where("is_total").agg(F.sum("rows").alias("_all")).withColumn("_one", F.lit(1))
-    keys = merged.where(~F.col("is_total")).withColumn("_one", F.lit(1))
-    shares = keys.join(F.broadcast(total), "_one").select(
-        F.col("key").alias("monitoring_location_id"), (F.col("n") / F.col("_all")).alias("share_estimate"))
-    return shares.where(F.col("share_estimate") >= min_share)
+def approx_busiest_sites(readings: DataFrame, min_share: float = 0.0095) -> DataFrame:
+    """Stations holding at least ``min_share`` of all readings, from one count per station."""
+    counts = cut_lineage(readings.groupBy("monitoring_location_id").agg(F.count(F.lit(1)).alias("n")))
+    rows = counts.agg(F.sum("n")).first()[0] or 1
+    return (counts.select("monitoring_location_id", (F.col("n") / F.lit(rows)).alias("share_estimate"))
+            .where(F.col("share_estimate") >= min_share))

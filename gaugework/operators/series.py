@@ -115,7 +115,7 @@ def approx_value_quantiles(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
                       *[F.col("_q")[i].alias(label) for i, (label, _) in enumerate(QUANTILES)])
 
 
-def iterative_outlier_clip(clean: DataFrame, k: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def iterative_outlier_clip(clean: DataFrame, k: float = 3.0) -> DataFrame:
     """Per series, drop values farther than ``k`` population standard deviations from the
     mean of what remains, round after round, until a round drops nothing or s is 0.
 
@@ -127,7 +127,7 @@ def iterative_outlier_clip(clean: DataFrame, k: float = 3.0, max_rounds: int = 1
     rounds = totals.select(*SERIES, F.lit(0).alias("rounds"))
     active = values
     finished = []
-    for _ in range(max_rounds):
+    while True:
         stats = active.groupBy(*SERIES).agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s"))
         side = lookup_side(stats)
         flagged = active.join(side, list(SERIES)).withColumn(

@@ -24,19 +24,25 @@ def _transport(base_url: str | None, transport: fetch.Transport | None) -> fetch
 
 
 def fetch_batches(spark: SparkSession, plan: DataFrame, path: str, base_url: str, transport: fetch.Transport,
-                  limit: int = 10_000, backoff_seconds: float = 1.0) -> DataFrame:
+                  limit: int = 10_000, backoff_seconds: float = 1.0,
+                  filters: Mapping[str, str] | None = None) -> DataFrame:
     """Request every batch of ``plan`` (``batch_no``, ``batch_sites``, ``time_range``) and store
-    every page attempt at ``path`` (overwriting) in the stored page layout; return it from storage."""
-    requests = cut_lineage(fetch.reading_requests(plan, f"{base_url.rstrip('/')}/collections/daily/items", limit))
+    every page attempt at ``path`` (overwriting) in the stored page layout; return it from storage.
+
+    Fails, after the attempts are stored, if a batch ended without an answer.
+    """
+    requests = cut_lineage(fetch.reading_requests(plan, f"{base_url.rstrip('/')}/collections/daily/items", limit, filters))
     pages = fetch.as_reading_pages(fetch.fetch_pages(requests, transport, backoff_seconds=backoff_seconds), requests)
     pages.write.mode("overwrite").parquet(path)
-    return spark.read.schema(READING_PAGES).parquet(path)
+    stored = spark.read.schema(READING_PAGES).parquet(path)
+    fetch.require_complete(stored, "batch_no", ("page_id",))
+    return stored
 
 
 def fetch_readings(spark: SparkSession, root: str, base_url: str | None = None,
                    transport: fetch.Transport | None = None, as_of: str = "2025-10-01T00:00:00Z", days: int = 90,
                    batch_size: int = 25, limit: int = 10_000, backoff_seconds: float = 1.0,
-                   output_dir: str | None = None) -> DataFrame:
+                   output_dir: str | None = None, filters: Mapping[str, str] | None = None) -> DataFrame:
     """Daily values of every station batch over the trailing ``days`` before ``as_of``.
 
     The batches come from the station table of ``root``; every page attempt is
@@ -46,7 +52,7 @@ def fetch_readings(spark: SparkSession, root: str, base_url: str | None = None,
     transport = _transport(base_url, transport)
     plan = batches.plan_fetch_batches(tables.stations(spark, root), batch_size, days, as_of)
     return fetch_batches(spark, plan, job_dir(spark, "fetched_pages", output_dir, root), base_url, transport,
-                         limit, backoff_seconds)
+                         limit, backoff_seconds, filters)
 
 
 def fetch_dimensions(spark: SparkSession, root: str, base_url: str | None = None,

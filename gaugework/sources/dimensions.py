@@ -64,6 +64,7 @@ def fetch_dimensions(spark: SparkSession, base: str, transport: fetch.Transport,
         requests = dimension_requests(spark, base_url, wanted, filters, limit)
         fetch.fetch_pages(requests, transport, backoff_seconds=backoff_seconds).write.mode("overwrite").parquet(f"{base}/responses")
         stored = spark.read.schema(fetch.RESPONSES).parquet(f"{base}/responses")
+        fetch.require_complete(stored)
         for name in wanted:
             dimension_table(stored, name).write.mode("overwrite").parquet(f"{base}/{name}")
     return {n: spark.read.schema(TABLE_LAYOUTS[n]).parquet(f"{base}/{n}") for n in COLLECTIONS}

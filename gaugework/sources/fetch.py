@@ -77,46 +77,65 @@ def next_link(body: str | None) -> str | None:
     return None
 
 
-def _run_requests(transport: Transport, max_attempts: int, backoff_seconds: float, max_pages: int):
+def _run_requests(transport: Transport, max_attempts: int, backoff_seconds: float):
+    def attempts(key: str, url: str, params: dict | None) -> Iterator[tuple]:
+        """Every attempt for every page of one request, until no ``next`` link follows."""
+        seen, page = set(), 0
+        while url:
+            if url in seen and params is None:
+                raise RuntimeError(f"request {key}: the service links back to {url}")
+            seen.add(url)
+            for attempt in range(max_attempts):
+                status, body = transport(url, params)
+                yield (key, page, attempt, url, dt.datetime.now(dt.timezone.utc), int(status), body)
+                if status not in RETRY_STATUSES:
+                    break
+                if attempt + 1 < max_attempts:
+                    time.sleep(backoff_seconds * (2 ** attempt))
+            if status != 200:
+                return
+            url, params, page = next_link(body), None, page + 1
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
             for key, url, params in zip(frame["request_key"], frame["url"], frame["params"]):
-                query = dict(params) if params is not None else None
-                page = 0
-                while url and page < max_pages:
-                    for attempt in range(max_attempts):
-                        status, body = transport(url, query)
-                        out.append((key, page, attempt, url, dt.datetime.now(dt.timezone.utc), int(status), body))
-                        if status not in RETRY_STATUSES:
-                            break
-                        if attempt + 1 < max_attempts:
-                            time.sleep(backoff_seconds * (2 ** attempt))
-                    if status != 200:
-                        break
-                    url, query, page = next_link(body), None, page + 1
-            yield pd.DataFrame(out, columns=RESPONSES.fieldNames())
+                for row in attempts(key, url, dict(params) if params is not None else None):
+                    yield pd.DataFrame([row], columns=RESPONSES.fieldNames())
     return run
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, max_attempts: int = 4, backoff_seconds: float = 1.0,
-                max_pages: int = 10_000, partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Every page attempt of every request in ``requests`` (``request_key``, ``url``, ``params``).
 
     ``params`` is a ``map<string,string>`` of query parameters for the first page;
     later pages use the ``next`` link as given.  The result is lazy: the requests
-    run when it is written, which should be once.
+    run when it is written, which should be once.  Check the stored attempts with
+    ``require_complete``.
     """
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    spread = requests.select("request_key", "url", "params").repartition(n, "request_key")
-    return spread.mapInPandas(_run_requests(transport, max_attempts, backoff_seconds, max_pages), RESPONSES)
+    dealt = requests.select("request_key", "url", "params").repartition(n, "request_key")
+    return dealt.mapInPandas(_run_requests(transport, max_attempts, backoff_seconds), RESPONSES)
+
+
+def require_complete(attempts: DataFrame, key: str = "request_key", order: tuple[str, ...] = ("page_no", "attempt")) -> None:
+    """Raises if a request ended without an answer, naming up to twenty such requests."""
+    last = attempts.groupBy(key).agg(F.max_by("http_status", F.struct(*order)).alias("status"))
+    failed = last.where("status != 200").orderBy(key).limit(20).collect()
+    if failed:
+        raise RuntimeError("requests without an answer: " + ", ".join(f"{r[0]} (status {r[1]})" for r in failed))
 
 
-def reading_requests(plan: DataFrame, base_url: str, limit: int = 10_000) -> DataFrame:
-    """One daily-values request per planned batch: its station ids and shared time range."""
+def reading_requests(plan: DataFrame, base_url: str, limit: int = 10_000,
+                     filters: Mapping[str, str] | None = None) -> DataFrame:
+    """One daily-values request per planned batch: its station ids and shared time range.
+
+    ``filters`` are further query parameters, such as ``{"parameter_code": "00060"}``.
+    """
     batches = plan.select("batch_no", "batch_sites", "time_range").distinct()
     params = F.create_map(F.lit("monitoring_location_id"), F.col("batch_sites"), F.lit("time"), F.col("time_range"),
-                          F.lit("limit"), F.lit(str(limit)), F.lit("f"), F.lit("json"))
+                          F.lit("limit"), F.lit(str(limit)), F.lit("f"), F.lit("json"),
+                          *[F.lit(x) for item in (filters or {}).items() for x in item])
     return batches.select(F.col("batch_no").cast("string").alias("request_key"), "batch_no", "batch_sites",
                           "time_range", F.lit(base_url).alias("url"), params.alias("params"))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugework.plans import fetching
@@ -75,6 +76,8 @@ def test_fetch_gives_up_after_max_attempts(spark):
     assert [(r.page_no, r.attempt, r.http_status) for r in rows] == [(0, 0, 503), (0, 1, 503), (0, 2, 503)]
     not_found = fetch.fetch_pages(requests, lambda url, params: (404, "{}"), backoff_seconds=0.0).collect()
     assert [(r.attempt, r.http_status) for r in not_found] == [(0, 404)]
+    with pytest.raises(RuntimeError, match="k .status 503"):
+        fetch.require_complete(fetch.fetch_pages(requests, always_down, max_attempts=2, backoff_seconds=0.0))
 
 
 class CodeService:

@@ -117,16 +117,3 @@ def test_load_code_tables_keeps_every_row(spark, scale):
     got = steps.load_code_tables(spark, root)
     assert got.count() == n
     assert {r.table for r in got.select("table").distinct().collect()} == {"parameter", "statistic"}
-
-
-def test_spread_only_widens_file_poor_scans(spark):
-    out = tempfile.mkdtemp(prefix="spread-test-")
-    spark.range(1000).coalesce(1).write.parquet(f"{out}/one")
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.read.parquet(f"{out}/one")
-    assert one.rdd.getNumPartitions() == 1
-    spread_one = tables.spread(one)
-    assert spread_one.rdd.getNumPartitions() == min(cores, 8)
-    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))
-    wide = spark.range(1000).repartition(cores)
-    assert tables.spread(wide) is wide
