@@ -30,8 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NO_RANK = np.int32(2**31 - 1)
 WIDTHS = [2, 4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512]
 MATRIX_CELLS = 1 << 21
-KNOWN_PIECES = 400_000
-BATCH_CHARS = 4_000_000
+KNOWN_PIECES = 200_000
+BATCH_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
