@@ -23,11 +23,12 @@ def percentage(part: Column, whole: Column) -> Column:
 def exact_mean_parts(value: Column) -> tuple[Column, Column, Column]:
     """Aggregate columns whose combination is an order-independent mean.
 
-    Returns ``(decimal_sum, decimal_rows, double_mean)``: finite values that fit the
-    decimal type are summed exactly; when every value fits, ``mean_from_parts``
+    Returns ``(decimal_sum, decimal_rows, double_mean)``: finite values that the
+    decimal type holds without loss are summed exactly; when every value fits, ``mean_from_parts``
     divides that exact sum, otherwise it falls back to the floating mean.
     """
     dec = value.try_cast(EXACT_SUM_TYPE)
+    dec = F.when(dec.cast("double") == value, dec)
     return F.try_sum(dec), F.count(dec), F.avg(value)
 
 

@@ -17,7 +17,7 @@ from gaugework.operators import (approx, batches, clean, compare, identity, qual
 from gaugework.plans.inputs import cleaned, joined
 from gaugework.schemas import CLEAN_COLUMNS, CLEAN_READINGS, RAW_READING_COLUMNS
 from gaugework.sources import pages as page_io
-from gaugework.sources import sinks, stations as station_io, tables
+from gaugework.sources import sinks, stations as station_io, tables, versions
 from gaugework.workspace import job_dir
 
 DEFAULT_TOKEN = ", NM"
@@ -364,8 +364,7 @@ def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, root: str, batch_size: int = 25) -> DataFrame:
-    ids = batches.dedupe_keep_first(batches.extract_location_ids(tables.stations(spark, root)))
-    return batches.assign_batches(ids, batch_size)
+    return batches.assign_batches(batches.request_ids(tables.stations(spark, root)).distinct(), batch_size)
 
 
 def plan_fetch_batches(spark: SparkSession, root: str, batch_size: int = 25, days: int = 90,
@@ -420,7 +419,12 @@ def write_csv(spark: SparkSession, root: str, output_dir: str | None = None) ->
     return sinks.read_csv(spark, path, CLEAN_READINGS)
 
 
-def merge_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Stored readings upserted with the parsed pages, one current version per id."""
-    pages = tables.pages(spark, root)
-    return revisions.merge_revisions(tables.readings(spark, root), page_io.page_readings_with_fetch(pages))
+def merge_revisions(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Stored readings upserted with the parsed pages, one current version per id.
+
+    The merged table replaces the one stored before in a single step and is returned from storage.
+    """
+    base = job_dir(spark, "merged_readings", output_dir, root)
+    merged = revisions.merge_revisions(tables.readings(spark, root), page_io.page_readings_with_fetch(tables.pages(spark, root)))
+    versions.replace_table(merged, base)
+    return versions.current_table(spark, base, merged.schema)

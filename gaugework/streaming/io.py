@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugework.sources.versions import current_table, replace_table
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file or folder read as a stream, ``max_files_per_trigger`` files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file or folder read as a stream, by default all that has arrived in one micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = path.rstrip("/")
     if not _is_dir(spark, path):
         # A file source watches a folder; a one-file glob watches just this file.
@@ -37,11 +41,13 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(base)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """For running totals emitted in update mode: each key's row from its newest batch."""
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    agg = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def replace_rows(changed: DataFrame, base: str, keys: list[str]) -> None:
+    """Put the ``changed`` rows in place of those with equal ``keys`` in the result table under ``base``."""
+    stored = current_table(changed.sparkSession, base, changed.schema)
+    both = stored.withColumn("_new", F.lit(0)).unionByName(changed.withColumn("_new", F.lit(1)))
+    values = [c for c in changed.columns if c not in keys]
+    newest = both.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_v"))
+    replace_table(newest.select(*keys, "_v.*"), base)
 
 
 def run_to_end(writer) -> None:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugework.functions import parse_instant, parse_time, parse_value, percentage, round2
+from gaugework.functions import parse_time, parse_value, percentage, round2
 from gaugework.operators import clean, quality, revisions
 from gaugework.operators.joins import lookup_side
 from gaugework.schemas import RAW_READING_COLUMNS, RAW_READINGS, READING_PAGES
 from gaugework.sources import pages as page_io
 from gaugework.sources import tables
-from gaugework.streaming.io import file_stream, latest_per_key, read_batches, run_to_end, write_batch
+from gaugework.sources.versions import current_table, replace_table
+from gaugework.streaming.io import file_stream, read_batches, replace_rows, run_to_end, write_batch
 from gaugework.workspace import job_dir
 
 SITE_ID = "monitoring_location_id"
@@ -29,10 +30,6 @@ def _dirs(spark: SparkSession, job: str, root: str, output_dir: str | None) -> t
     return f"{base}/checkpoint", f"{base}/output"
 
 
-def _schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 # --- readings and reporting stations per parameter and day ----------------------------
 
 DAILY_COUNT_STATE = T.StructType([
@@ -42,7 +39,7 @@ DAILY_COUNT_STATE = T.StructType([
 
 
 def stream_daily_counts(spark: SparkSession, root: str, source: str | None = None,
-                        output_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                        output_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Readings and distinct reporting stations per parameter code and day, kept current.
 
     The stream keeps a running count per (code, day, station) in its state store;
@@ -55,8 +52,8 @@ def stream_daily_counts(spark: SparkSession, root: str, source: str | None = Non
               .where(F.col("day").isNotNull())
               .groupBy("parameter_code", "day", SITE_ID).agg(F.count(F.lit(1)).alias("rows")))
     run_to_end(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-               .foreachBatch(lambda df, bid: write_batch(df, out, bid)))
-    state = latest_per_key(read_batches(spark, out, DAILY_COUNT_STATE), ["parameter_code", "day", SITE_ID])
+               .foreachBatch(lambda df, _: replace_rows(df, out, ["parameter_code", "day", SITE_ID])))
+    state = current_table(spark, out, DAILY_COUNT_STATE)
     return state.groupBy("parameter_code", "day").agg(
         F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("stations"))
 
@@ -70,7 +67,7 @@ SITE_QUALITY_STATE = T.StructType([
 
 
 def stream_site_quality(spark: SparkSession, root: str, source: str | None = None,
-                        output_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                        output_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-station quality counts; the result equals the batch quality profile."""
     checkpoint, out = _dirs(spark, "stream_site_quality", root, output_dir)
     stream = file_stream(spark, source or tables.table_path(root, "daily_readings"), RAW_READINGS,
@@ -79,8 +76,8 @@ def stream_site_quality(spark: SparkSession, root: str, source: str | None = Non
     counts = stream.groupBy(SITE_ID).agg(
         F.count(F.lit(1)).alias("_rows"), F.count(value).alias("_nonnull"), F.count_if(value == 0).alias("_zeros"))
     run_to_end(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-               .foreachBatch(lambda df, bid: write_batch(df, out, bid)))
-    per_site = latest_per_key(read_batches(spark, out, SITE_QUALITY_STATE), [SITE_ID])
+               .foreachBatch(lambda df, _: replace_rows(df, out, [SITE_ID])))
+    per_site = current_table(spark, out, SITE_QUALITY_STATE)
     side = lookup_side(quality.station_multiplicity(tables.stations(spark, root)))
     j = per_site.join(side, per_site[SITE_ID].eqNullSafe(side["_sid"]), "left")
     k = F.coalesce(F.col("_k"), F.lit(1))
@@ -111,7 +108,7 @@ LATEST_STATE = T.StructType([
 
 
 def stream_latest_per_series(spark: SparkSession, root: str, source: str | None = None,
-                             output_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                             output_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The latest cleaned reading per site and parameter, kept current as readings arrive.
 
     Readings are cleaned against the fixed station and code tables inside the
@@ -130,15 +127,13 @@ def stream_latest_per_series(spark: SparkSession, root: str, source: str | None
               .groupBy(F.col("monitoring_location_name").alias("site"), F.col("parameter_name").alias("parameter"))
               .agg(F.max_by(row, order).alias("_r"), F.max(order).alias("_o")))
     run_to_end(latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-               .foreachBatch(lambda df, bid: write_batch(df, out, bid)))
+               .foreachBatch(lambda df, _: replace_rows(df, out, ["site", "parameter"])))
     return latest_result(spark, out)
 
 
 def latest_result(spark: SparkSession, out: str) -> DataFrame:
     """The current result table of ``stream_latest_per_series``."""
-    updates = read_batches(spark, out, LATEST_STATE)
-    agg = updates.groupBy("site", "parameter").agg(F.max_by("_r", "_o").alias("_r"))
-    return agg.select("site", "parameter", "_r.id", "_r.time", "_r.value", "_r.unit_of_measure", "_r.statistic_id")
+    return current_table(spark, out, LATEST_STATE).select("site", "parameter", "_r.id", "_r.time", "_r.value", "_r.unit_of_measure", "_r.statistic_id")
 
 
 # --- ingesting response pages exactly once ---------------------------------------------
@@ -157,7 +152,7 @@ PAGE_READING_SCHEMA = T.StructType([
 
 
 def stream_ingest_pages(spark: SparkSession, root: str, source: str | None = None,
-                        output_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                        output_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parsed raw readings of arriving pages, appended exactly once per page.
 
     Unusable pages go to a quarantine table as they arrive.  Each micro-batch
@@ -174,35 +169,28 @@ def stream_ingest_pages(spark: SparkSession, root: str, source: str | None = Non
 # --- upserting page versions into the stored readings --------------------------------
 
 MERGE_CANDIDATES = T.StructType([
-    *RAW_READINGS.fields, T.StructField("fetched_at", T.TimestampType()),
+    *RAW_READINGS.fields, T.StructField("source", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("page_id", T.LongType()), T.StructField("pos", T.IntegerType()),
 ])
 
 
-def _merge_batch(out: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rows = page_io.page_readings_with_fetch(batch)
-        # Reduce the batch to its best page version per id before storing it.
-        best = rows.groupBy("id").agg(F.max_by(F.struct(*MERGE_CANDIDATES.fieldNames()), F.struct(
-            parse_instant("last_modified"), "fetched_at", "page_id", "pos")).alias("_r"))
-        write_batch(best.select("_r.*"), f"{out}/page_versions", batch_id)
-    return run
-
-
 def stream_merge_revisions(spark: SparkSession, root: str, source: str | None = None,
-                           output_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                           output_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored readings kept current by upserting each arriving page's versions by id.
 
-    Each micro-batch stores its best version per id (idempotent by batch id); the
-    stored table is the stored readings merged with every stored batch, which is
-    associative, so batch boundaries and restarts do not change it.  After the
-    stream the merged table is written as the new current copy.
+    Every micro-batch replaces the stored table by its merge with the batch.  The merge keeps
+    what decided for a version, so batch boundaries, replays and restarts do not change it.
     """
     checkpoint, out = _dirs(spark, "stream_merge_revisions", root, output_dir)
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        arriving = revisions.page_candidates(page_io.page_readings_with_fetch(batch))
+        replace_table(revisions.current_versions(current_table(session, out, MERGE_CANDIDATES).unionByName(arriving)), out)
+
+    if not current_table(spark, out, MERGE_CANDIDATES).limit(1).count():
+        replace_table(revisions.current_versions(revisions.stored_candidates(tables.readings(spark, root))), out)
     stream = file_stream(spark, source or tables.table_path(root, "reading_pages"), READING_PAGES,
                          max_files_per_trigger)
-    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_merge_batch(out)))
-    versions = read_batches(spark, f"{out}/page_versions", MERGE_CANDIDATES).drop("batch_id")
-    merged = revisions.merge_revisions(tables.readings(spark, root), versions)
-    merged.write.mode("overwrite").parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/current")
+    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    return current_table(spark, out, MERGE_CANDIDATES).select(*RAW_READING_COLUMNS, "source")
