@@ -148,6 +148,25 @@ def test_repeated_lines_leave_once(spark):
     assert found[4] is None and found[None] == line and found[5] == "" and found[6] == "short one"
 
 
+def test_line_bits_are_majorities_at_any_length(spark):
+    rng = np.random.default_rng(3)
+    lists = [[int(h) for h in rng.integers(-2**63, 2**63, n)] for n in (5, 30, 254, 255, 256, 900)]
+    lines = spark.createDataFrame([(i, 0, i, h + h[:3]) for i, h in enumerate(lists)], "doc_id long, at int, line long, words array<long>")
+    for row in line_dedup._simhash(lines).collect():
+        own = lists[row["doc_id"]]
+        assert row["bits"] == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in own) > len(own))
+
+
+@pytest.mark.parametrize("n_lines", [10, 10**7, 10**12])
+def test_close_line_bits_share_a_key(spark, n_lines):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(n_lines)
+    pairs = [(int(b), int(b) ^ sum(1 << int(i) for i in rng.choice(63, 3, replace=False))) for b in rng.integers(0, 2**63, 200)]
+    keys = [line_dedup._block_keys(F.col(side), n_lines) for side in ("a", "b")]
+    assert spark.createDataFrame(pairs, "a long, b long").where(F.arrays_overlap(*keys)).count() == 200
+
+
 def test_raked_cells_reach_their_targets(spark):
     cells = spark.createDataFrame([("a", "x", 60), ("a", "y", 10), ("b", "x", 20), ("b", "y", 10)], "source string, lang string, tokens long")
     aimed = cells.selectExpr("*", "if(source = 'a', 0.6, 0.4) target_source", "if(lang = 'x', 0.75, 0.25) target_lang")
