@@ -150,11 +150,11 @@ def test_repeated_lines_leave_once(spark):
 
 def test_line_bits_are_majorities_at_any_length(spark):
     rng = np.random.default_rng(3)
-    lists = [[int(h) for h in rng.integers(-2**63, 2**63, n)] for n in (5, 30, 254, 255, 256, 900)]
+    lists = [[int(h) for h in rng.integers(-2**63, 2**63, n)] for n in (5, 28, 29, 400, 1020, 1021, 1500)]
     lines = spark.createDataFrame([(i, 0, i, h + h[:3]) for i, h in enumerate(lists)], "doc_id long, at int, line long, words array<long>")
     for row in line_dedup._simhash(lines).collect():
         own = lists[row["doc_id"]]
-        assert row["bits"] == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in own) > len(own))
+        assert row["bits"] == sum(1 << b for b in range(line_dedup.BITS) if 2 * sum(h >> b & 1 for h in own) > len(own))
 
 
 @pytest.mark.parametrize("n_lines", [10, 10**7, 10**12])
