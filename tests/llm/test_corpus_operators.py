@@ -148,6 +148,39 @@ def test_repeated_lines_leave_once(spark):
     assert found[4] is None and found[None] == line and found[5] == "" and found[6] == "short one"
 
 
+def test_every_similar_line_is_found(spark):
+    """Made-up lines with as many scattered edits as similarity allows, against a plain comparison of all pairs."""
+    rng = np.random.default_rng(5)
+    vocabulary = ["".join(rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in range(400)]
+    lines = []
+    for i in range(240):
+        words = [str(w) for w in rng.choice(vocabulary, 5 + i % 45)]
+        other = list(words)
+        for at in sorted(rng.choice(len(words), len(words) // 5, replace=False), reverse=True):
+            other[at:at + 1] = [[], ["new"], ["new", other[at]]][rng.integers(3)]
+        lines += [words, other]
+    lines = [line for line in lines if len(line) >= line_dedup.MIN_WORDS]
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    first = list(range(len(lines)))
+    for j, b in enumerate(lines):
+        for i, a in enumerate(lines[:j]):
+            most = max(len(a), len(b)) // 5
+            if abs(len(a) - len(b)) <= most and first[i] != first[j] and edits(a, b) <= most:
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    rows = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    kept = {r["doc_id"] for r in line_dedup.dedup_lines(rows).collect() if r["text"]}
+    assert kept == set(first) and len(kept) < 0.7 * len(lines)
+
+
 def test_line_bits_are_majorities_at_any_length(spark):
     rng = np.random.default_rng(3)
     lists = [[int(h) for h in rng.integers(-2**63, 2**63, n)] for n in (5, 28, 29, 400, 1020, 1021, 1500)]
