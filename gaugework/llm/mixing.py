@@ -4,8 +4,7 @@ Token counts are added up per cell, a combination of source, language and topic.
 proportional fitting then rakes the cells: they are scaled to the source targets, to the
 language targets and to the topic targets, over and over, until all three hold.  A cell's
 final weight over its actual tokens gives the chance with which its documents are taken; the
-chances are scaled so that the largest is 1, since no document is taken twice.  No cell is
-lifted above ``MAX_LIFT`` times its actual share, or one rare cell would leave little of the rest.
+chances are scaled so that the largest is 1, since no document is taken twice.
 
 By default a target is the group's own share raised to a power below 1, which lifts small
 groups at the expense of large ones.
@@ -28,7 +27,6 @@ from gaugework.workspace import cut_lineage
 
 GROUPS = ("source", "lang", "topic")
 EVENNESS = 0.8
-MAX_LIFT = 1.5
 CLOSE_ENOUGH = 1e-3
 BYTES_PER_TOKEN = 4
 
@@ -54,13 +52,13 @@ def rake(cells: DataFrame, groups: tuple[str, ...] = GROUPS) -> DataFrame:
     Targets are shares of the whole.
     """
     whole = F.sum("tokens").over(Window.partitionBy())
-    now = cut_lineage(cells.withColumn("share", F.col("tokens") / whole).withColumn("weight", F.col("share")))
+    now = cut_lineage(cells.withColumn("weight", F.col("tokens") / whole))
     before = None
     while True:
         for group in groups:
             now = now.withColumn("weight", F.col("weight") * F.col(f"target_{group}")
                                  / F.sum("weight").over(Window.partitionBy(group)))
-        now = cut_lineage(now.withColumn("weight", F.least("weight", F.col("share") * MAX_LIFT)))
+        now = cut_lineage(now)
         gaps = [F.abs(F.sum("weight").over(Window.partitionBy(g)) / F.col(f"target_{g}") - 1) for g in groups]
         gap = now.select(F.greatest(*gaps).alias("gap")).agg(F.max("gap")).first()[0] or 0.0
         if gap <= CLOSE_ENOUGH or before is not None and gap > 0.99 * before:

@@ -208,6 +208,20 @@ def test_raked_cells_reach_their_targets(spark):
     assert sum(r["weight"] for r in rows if r["lang"] == "x") == pytest.approx(0.75, abs=2e-3)
 
 
+def test_rare_groups_reach_their_targets(spark):
+    """Made-up token counts with one rare group of each kind beside a hot one."""
+    tokens = {(s, g, t): a * b * c for s, a in (("hot", 400), ("rare", 1)) for g, b in (("en", 90), ("fr", 2))
+              for t, c in (("general", 300), ("legal", 1))}
+    docs = spark.createDataFrame([(*k, n) for k, n in tokens.items()], "source string, lang string, topic string, tokens long")
+    rows = mixing.sampling_chances(docs).collect()
+    drawn = sum(r["tokens"] * r["chance"] for r in rows)
+    for group in mixing.GROUPS:
+        own = {name: sum(r["tokens"] for r in rows if r[group] == name) ** mixing.EVENNESS for name in {r[group] for r in rows}}
+        for name, lifted in own.items():
+            share = sum(r["tokens"] * r["chance"] for r in rows if r[group] == name) / drawn
+            assert share == pytest.approx(lifted / sum(own.values()), rel=2e-3)
+
+
 def test_shards_are_even_and_gapless(docs, texts):
     rows = sharding.document_shards(docs, 4).collect()
     sizes = Counter()
