@@ -69,7 +69,7 @@ def text_counts(docs: DataFrame, keep: list[str], text: str = "text") -> DataFra
     """The ``keep`` columns and the counts of every whole text that the rules use."""
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(*keep, body.alias("_text"))
-    trimmed = F.expr(r"trim(BOTH ' \t\n\u000B\f\r' FROM _text)")
+    trimmed = F.btrim("_text", F.lit(" \t\n\v\f\r"))
     rows = rows.select("*", F.when(trimmed == "", F.array().cast("array<string>"))
                        .otherwise(F.split(trimmed, SPACE + "+")).alias("_words"),
                        F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^ \t-\r]")).alias("_lines"))

@@ -56,6 +56,12 @@ def test_text_counts(docs, texts):
         assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
 
 
+def test_only_white_space_is_trimmed(spark):
+    rows = [(1, "for all of"), (2, "f words f"), (3, "\fone two\f"), (4, " \t\n\v\f\rf\r\f\v\n\t ")]
+    counts = quality_rules.text_counts(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"])
+    assert {r["doc_id"]: (r["n_words"], r["word_chars"]) for r in counts.collect()} == {1: (3, 8), 2: (3, 7), 3: (2, 6), 4: (1, 1)}
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb
     from pyspark.sql import functions as F
