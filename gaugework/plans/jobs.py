@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gaugework.operators import (approx, batches, clean, compare, identity, quality, revisions, series,
                                  summary)
 from gaugework.plans.inputs import cleaned, joined
-from gaugework.schemas import CLEAN_COLUMNS, CLEAN_READINGS, RAW_READING_COLUMNS
+from gaugework.plans.layers import store_clean
+from gaugework.schemas import CLEAN_READINGS, RAW_READING_COLUMNS
 from gaugework.sources import pages as page_io
 from gaugework.sources import sinks, stations as station_io, tables, versions
 from gaugework.workspace import job_dir
@@ -50,28 +51,10 @@ def join_statistic_names(spark: SparkSession, root: str) -> DataFrame:
     return clean.join_statistic_names(tables.readings(spark, root), tables.statistic_catalog(spark, root))
 
 
-def validate_clean(df: DataFrame) -> None:
-    """Fail unless ``value`` is a double column without nulls."""
-    if dict(df.dtypes).get("value") != "double":
-        raise ValueError("cleaned value column must be double")
-    if df.where(F.col("value").isNull()).limit(1).count():
-        raise ValueError("cleaned table holds a null value")
-
-
-def store_clean(spark: SparkSession, clean_df: DataFrame, output_dir: str | None = None,
-                root: str = "") -> DataFrame:
-    """Write the cleaned table by month (overwriting) and as CSV; return the stored copy."""
-    path = job_dir(spark, "clean_readings", output_dir, root)
-    sinks.write_by_month(clean_df, path)
-    stored = spark.read.schema(CLEAN_READINGS).parquet(path).select(*CLEAN_COLUMNS)
-    validate_clean(stored)
-    sinks.write_csv(stored, job_dir(spark, "clean_readings_csv", output_dir, root))
-    return stored
-
-
 def clean_readings(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned table, validated, stored by month and as CSV, returned from storage."""
-    return store_clean(spark, cleaned(spark, root), output_dir, root)
+    return store_clean(cleaned(spark, root), job_dir(spark, "clean_readings", output_dir, root),
+                       job_dir(spark, "clean_readings_csv", output_dir, root))
 
 
 # --- summaries -----------------------------------------------------------------------
@@ -409,7 +392,7 @@ def write_features(spark: SparkSession, root: str, output_dir: str | None = None
     """One FeatureCollection per request batch, stored one collection per line, read back."""
     path = job_dir(spark, "batch_collections", output_dir, root)
     page_io.batch_collections(tables.pages(spark, root)).write.mode("overwrite").json(path)
-    return spark.read.schema("batch_no int, request_sites string, feature_count long, collection string").json(path)
+    return spark.read.schema("batch_no int, request_sites string, time_range string, feature_count long, collection string").json(path)
 
 
 def write_csv(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:

@@ -45,24 +45,13 @@ READING_PROPERTIES = T.StructType(
 
 RAW_READINGS = READING_PROPERTIES
 
-# One feature of a response page; ``id`` is read as text whatever JSON type it has.
-PAGE_FEATURE = T.StructType([
-    T.StructField("type", S),
-    T.StructField("id", S),
-    T.StructField("geometry", POINT),
-    T.StructField("properties", READING_PROPERTIES),
-])
-
 PAGE_LINK = T.StructType([T.StructField("rel", S), T.StructField("href", S), T.StructField("type", S)])
 
-# Envelope of a response page; features are kept as raw JSON text per element so
-# that one odd element cannot void the whole page.
-PAGE_ENVELOPE = T.StructType([
-    T.StructField("type", S),
-    T.StructField("numberReturned", T.LongType()),
-    T.StructField("timeStamp", S),
-    T.StructField("links", T.ArrayType(PAGE_LINK)),
-    T.StructField("features", T.ArrayType(S)),
+# A recorded answer of the feature service.
+SERVICE_LOG = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("collection", S), T.StructField("url", S),
+    T.StructField("page_offset", T.LongType()), T.StructField("parameter_code", S),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("http_status", T.IntegerType()), T.StructField("body", S),
 ])
 
 READING_PAGES = T.StructType([
@@ -113,6 +102,7 @@ TABLE_SCHEMAS = {
     "station_features": STATION_FEATURES,
     "daily_readings": RAW_READINGS,
     "reading_pages": READING_PAGES,
+    "service_log": SERVICE_LOG,
     "parameter_catalog": PARAMETER_CATALOG,
     "statistic_catalog": STATISTIC_CATALOG,
 }
