@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugework.operators.joins import lookup_side
+from gaugework.operators.joins import join_on_keys, lookup_side
 from gaugework.workspace import cut_lineage
 
 _P, _M = "_part", "_mono"
@@ -74,3 +74,22 @@ def number_rows(
         *extra,
     )
     return out
+
+
+def running_sums(df: DataFrame, order: Sequence[Column | str], group: Sequence[str], value: str, name: str,
+                 total_name: str | None = None) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` over a row and all before it within its group in ``order``.
+
+    With ``total_name`` the group's whole sum is added too.  ``order`` has to tell all rows of a group
+    apart.  A group's rows spread over as many tasks as their number asks for, as in ``number_rows``.
+    """
+    keys = [*group, *order]
+    placed = cut_lineage(cut_lineage(df).repartitionByRange(*keys).withColumn(_P, F.spark_partition_id()))
+    pieces = placed.groupBy(_P, *group).agg(F.sum(value).alias("_sum"))
+    by_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
+    before = F.sum("_sum").over(by_group.orderBy(_P).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = pieces.select(_P, *group, F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_sum").over(by_group).alias("_total"))
+    own = F.sum(value).over(Window.partitionBy(_P, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    joined = join_on_keys(placed.withColumn("_own", own), lookup_side(offsets), [_P, *group])
+    totals = [F.col("_total").alias(total_name)] if total_name else []
+    return joined.select(*df.columns, (F.col("_before") + F.col("_own")).alias(name), *totals)

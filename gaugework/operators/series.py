@@ -2,20 +2,20 @@
 
 Day-level operators first reduce rows to distinct (series, day) pairs, so a
 window over a series holds at most one row per calendar day however many
-readings the series has.  Exact quantiles use the distributed numbering of
-``ranking.number_rows`` instead of collecting a group's values in one task.
+readings the series has.  Exact quantiles use the distributed running sums of
+``ranking.running_sums`` instead of collecting a group's values in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugework.functions import percentage, round2
 from gaugework.functions.numeric import exact_mean_parts, mean_from_parts
-from gaugework.operators.joins import lookup_side
-from gaugework.operators.ranking import number_rows
-from gaugework.workspace import cut_lineage
+from gaugework.operators.joins import join_on_keys, lookup_side
+from gaugework.operators.ranking import running_sums
+from gaugework.workspace import cut_lineage, stored_table
 
 SERIES = ("monitoring_location_id", "parameter_code", "statistic_id")
 
@@ -79,22 +79,28 @@ QUANTILES = (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))
 
 def value_quantiles(clean: DataFrame, keys=("monitoring_location_name", "parameter_name"),
                     names=("site", "parameter")) -> DataFrame:
-    """Exact 10th, 50th and 90th percentiles per group by linear interpolation at q*(n-1)."""
-    rows = clean.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()).select(
-        F.col(keys[0]).alias(names[0]), F.col(keys[1]).alias(names[1]), "value")
-    numbered = number_rows(rows, ["value"], list(names), name="_seq", size_name="n")
-    idx = F.col("_seq") - 1
-    wanted = F.lit(False)
-    aggs = []
+    """Exact 10th, 50th and 90th percentiles per group by linear interpolation at q*(n-1).
+
+    Each distinct value is counted first, so one that fills most of a group is a single row from then on.
+    """
+    counts = (clean.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
+              .groupBy(F.col(keys[0]).alias(names[0]), F.col(keys[1]).alias(names[1]), "value").agg(F.count(F.lit(1)).alias("_rows")))
+    ranked = running_sums(counts, ["value"], list(names), "_rows", "_upto", "n")
+
+    def holds(index: Column) -> Column:
+        """Whether the sorted values have this one at ``index``, from 0."""
+        return (index < F.col("_upto")) & (index >= F.col("_upto") - F.col("_rows"))
+
+    wanted, aggs = F.lit(False), []
     for label, q in QUANTILES:
         pos = F.lit(q) * (F.col("n") - 1)
         lo = F.floor(pos)
         hi = F.least(lo + 1, F.col("n") - 1)
-        wanted = wanted | (idx == lo) | (idx == hi)
-        aggs += [F.max(F.when(idx == lo, F.col("value"))).alias(f"_{label}_lo"),
-                 F.max(F.when(idx == hi, F.col("value"))).alias(f"_{label}_hi"),
+        wanted = wanted | holds(lo) | holds(hi)
+        aggs += [F.max(F.when(holds(lo), F.col("value"))).alias(f"_{label}_lo"),
+                 F.max(F.when(holds(hi), F.col("value"))).alias(f"_{label}_hi"),
                  F.first(pos - lo).alias(f"_{label}_f")]
-    picked = numbered.where(wanted).groupBy(*names).agg(F.first("n").alias("n"), *aggs)
+    picked = ranked.where(wanted).groupBy(*names).agg(F.first("n").alias("n"), *aggs)
     out = [F.col(names[0]), F.col(names[1]), F.col("n").cast("long").alias("n")]
     for label, _ in QUANTILES:
         lo_v, hi_v, frac = F.col(f"_{label}_lo"), F.col(f"_{label}_hi"), F.col(f"_{label}_f")
@@ -119,38 +125,28 @@ def iterative_outlier_clip(clean: DataFrame, k: float = 3.0) -> DataFrame:
     """Per series, drop values farther than ``k`` population standard deviations from the
     mean of what remains, round after round, until a round drops nothing or s is 0.
 
-    Only series that dropped something stay in the next round; each round's
-    remaining rows are checkpointed to cut the lineage.
+    What remains of a series always lies between two of its values, so a round only moves these two
+    bounds.  The readings are stored once and read again for the series that still change.
     """
     values = cut_lineage(clean.select(*SERIES, "value"))
-    totals = values.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_total"))
-    rounds = totals.select(*SERIES, F.lit(0).alias("rounds"))
-    active = values
-    finished = []
-    while True:
-        stats = active.groupBy(*SERIES).agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s"))
-        side = lookup_side(stats)
-        flagged = active.join(side, list(SERIES)).withColumn(
-            "_drop", (F.col("_s") > 0) & (F.abs(F.col("value") - F.col("_m")) > F.lit(float(k)) * F.col("_s")))
-        dropped = flagged.groupBy(*SERIES).agg(F.count_if("_drop").alias("_dropped"))
-        dropped = cut_lineage(dropped)
-        moving = dropped.where(F.col("_dropped") > 0).select(*SERIES)
-        if moving.limit(1).count() == 0:
-            break
-        rounds = (rounds.join(moving.withColumn("_inc", F.lit(1)), list(SERIES), "left")
-                  .select(*SERIES, (F.col("rounds") + F.coalesce(F.col("_inc"), F.lit(0))).alias("rounds")))
-        rounds = cut_lineage(rounds)
-        moving_side = lookup_side(moving)
-        stable = active.join(moving_side, list(SERIES), "left_anti")
-        finished.append(cut_lineage(stable))
-        active = cut_lineage(flagged.where(~F.col("_drop")).join(moving_side, list(SERIES), "left_semi")
-                             .select(*SERIES, "value"))
-    kept_rows = active
-    for part in finished:
-        kept_rows = kept_rows.unionByName(part)
-    final = kept_rows.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("kept"), F.avg("value").alias("mean_value"), F.stddev_pop("value").alias("std_value"))
-    out = totals.join(final, list(SERIES), "left").join(rounds, list(SERIES), "left")
-    return out.select(*SERIES, F.coalesce(F.col("kept"), F.lit(0)).alias("kept"),
-                      (F.col("_total") - F.coalesce(F.col("kept"), F.lit(0))).alias("removed"),
-                      "mean_value", "std_value", F.col("rounds").cast("int").alias("rounds"))
+    state = stored_table(values.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("total"), F.count(F.lit(1)).alias("kept"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumns({"mean_value": F.lit(None).cast("double"), "std_value": F.lit(None).cast("double"),
+                      "rounds": F.lit(0), "moving": F.lit(True)}), "clip")
+    while state.where("moving").limit(1).count():
+        bounds = state.where("moving").select(*SERIES, "low", "high")
+        inside = join_on_keys(values, lookup_side(bounds), list(SERIES)).where("value between low and high")
+        stats = stored_table(inside.groupBy(*SERIES).agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s")), "clip")
+        far = (F.col("_s") > 0) & (F.abs(F.col("value") - F.col("_m")) > F.lit(float(k)) * F.col("_s"))
+        near = join_on_keys(inside, lookup_side(stats), list(SERIES)).where(~far).groupBy(*SERIES).agg(
+            F.min("value").alias("_low"), F.max("value").alias("_high"), F.count(F.lit(1)).alias("_kept"))
+        found = join_on_keys(join_on_keys(state, stats, list(SERIES), "left"), near, list(SERIES), "left")
+        kept = F.coalesce("_kept", F.lit(0))
+        dropped = F.col("moving") & (kept < F.col("kept"))
+        state = stored_table(found.select(
+            *SERIES, "total", F.when(F.col("moving"), kept).otherwise(F.col("kept")).alias("kept"),
+            F.when(F.col("moving"), F.col("_low")).otherwise(F.col("low")).alias("low"),
+            F.when(F.col("moving"), F.col("_high")).otherwise(F.col("high")).alias("high"),
+            *[F.when(~F.col("moving"), F.col(name)).when(kept > 0, F.col(new)).alias(name) for name, new in (("mean_value", "_m"), ("std_value", "_s"))],
+            (F.col("rounds") + dropped.cast("int")).alias("rounds"), (dropped & (kept > 0)).alias("moving")), "clip")
+    return state.select(*SERIES, "kept", (F.col("total") - F.col("kept")).alias("removed"), "mean_value", "std_value", "rounds")

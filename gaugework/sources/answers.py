@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from gaugework.operators.joins import lookup_side
 from gaugework.schemas import PARAMETER_CATALOG, POINT, RAW_READINGS, STATION_PROPERTIES, STATISTIC_CATALOG
 from gaugework.sources.pages import decoded, exact_features, next_link
-from gaugework.workspace import cut_lineage
+from gaugework.workspace import cut_lineage, stored_table
 
 # The service's collections and the tables that their features form.
 COLLECTIONS = {"monitoring-locations": "station_features", "parameter-codes": "parameter_catalog",
@@ -45,16 +45,16 @@ def first_requests(log: DataFrame, parameter_codes: Sequence[str]) -> DataFrame:
 
 def follow_links(starts: DataFrame, answers: DataFrame) -> DataFrame:
     """Every ``url`` that ``starts`` lead to by the answers' next links, themselves included, each once."""
-    reached = cut_lineage(starts.distinct())
+    reached = stored_table(starts.distinct(), "urls")
     links = answers.where("next_url is not null").select("url", "next_url")
     n = reached.count()
     while True:
         onward = reached.join(links, "url").select(F.col("next_url").alias("url"))
-        reached = cut_lineage(reached.unionByName(onward).distinct())
+        reached = stored_table(reached.unionByName(onward).distinct(), "urls")
         before, n = n, reached.count()
         if n == before:
             return reached
-        links = cut_lineage(links.join(links.toDF("next_url", "_far"), "next_url").select("url", F.col("_far").alias("next_url")))
+        links = stored_table(links.join(links.toDF("next_url", "_far"), "next_url").select("url", F.col("_far").alias("next_url")), "urls")
 
 
 def requested_answers(log: DataFrame, parameter_codes: Sequence[str]) -> DataFrame:

@@ -57,3 +57,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint so later stages do not recompute it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh scratch folder and read back.
+
+    Loops that join a table with earlier states of itself need this instead of ``cut_lineage``: a
+    checkpoint keeps the size estimate of its plan, which such joins square in every round.
+    """
+    path, schema = scratch_dir(df.sparkSession, label), df.schema
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
