@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from gaugework.plans import analytics, daily_run, fetching, jobs, service_run, steps
+from gaugework.plans import analytics, daily_run, fetching, jobs, monitoring, service_run, steps
 from gaugework.streaming import jobs as stream_jobs
 
 
@@ -15,7 +15,7 @@ def _jobs_of(module) -> dict:
 
 
 JOBS = {**_jobs_of(jobs), **_jobs_of(steps), **_jobs_of(analytics), **_jobs_of(fetching), **_jobs_of(stream_jobs), **_jobs_of(daily_run),
-        **_jobs_of(service_run)}
+        **_jobs_of(service_run), **_jobs_of(monitoring)}
 
 
 def side_output_kwargs(name: str, out_dir: str) -> dict:

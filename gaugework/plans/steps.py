@@ -27,8 +27,10 @@ TEXT_COLUMNS = tuple(c for c in RAW_READING_COLUMNS if c != "qualifier")
 # --- loading -----------------------------------------------------------------------------
 
 def load_observations_locations(spark: SparkSession, root: str) -> DataFrame:
-    """The readings fact table under its declared schema; ``select_properties`` gives the sites."""
-    return tables.readings(spark, root)
+    """The readings and the sites under their declared schemas, one above the other, with ``table`` naming the source."""
+    readings = tables.readings(spark, root).withColumn("table", F.lit("readings"))
+    sites = tables.stations(spark, root).withColumn("table", F.lit("stations"))
+    return readings.unionByName(sites, allowMissingColumns=True)
 
 
 def load_code_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,12 @@ READING_PAGES = T.StructType([
     T.StructField("body", S),
 ])
 
+# People's verdicts on single readings.
+READING_REVIEWS = T.StructType([
+    T.StructField("review_id", T.LongType()), T.StructField("reading_id", S), T.StructField("last_modified", S),
+    T.StructField("reviewed_at", T.TimestampType()), T.StructField("verdict", S),
+])
+
 PARAMETER_CATALOG = T.StructType([
     T.StructField("id", S), T.StructField("parameter_name", S), T.StructField("parameter_group", S),
     T.StructField("unit_of_measure", S), T.StructField("parameter_description", S),
@@ -103,6 +109,7 @@ TABLE_SCHEMAS = {
     "daily_readings": RAW_READINGS,
     "reading_pages": READING_PAGES,
     "service_log": SERVICE_LOG,
+    "reading_reviews": READING_REVIEWS,
     "parameter_catalog": PARAMETER_CATALOG,
     "statistic_catalog": STATISTIC_CATALOG,
 }

@@ -13,7 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("station_features", "daily_readings", "reading_pages", "parameter_catalog", "statistic_catalog")
+TABLES = ("station_features", "daily_readings", "reading_pages", "parameter_catalog", "statistic_catalog",
+          "reading_reviews")
 
 
 def data_dir(scale: str) -> str:
