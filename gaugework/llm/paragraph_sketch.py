@@ -6,7 +6,8 @@ what they share.  Peeling then recovers the rest: a cell left with a single dige
 away, taking it out of its other cells frees more.  If peeling gets stuck, the difference was
 too large for the table, and both versions are sketched again at twice the size.
 
-The tables of a whole batch of texts are built, subtracted and peeled together as arrays.
+The tables of some hundred texts at a time are built, subtracted and peeled together as arrays.  A text
+that is compared with several others is sent to Python and cut into passages once.
 
 Edge cases: a null text is empty, and two empty texts are alike in full.  A passage that
 occurs twice in a text has two digests.  Equal texts have equal fingerprints.  An empty
@@ -16,20 +17,23 @@ table gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # A sentence or line; wording without any end mark is cut every 200 characters.
 PASSAGE = re.compile(r"[^\n.!?]{1,200}")
 CELLS = 24
 HASHES = 3
-BATCH_TEXTS = 500
-COMPARED = "fingerprint string, other_fingerprint string, likeness double, removed array<long>, added array<long>"
+BATCH_TEXTS = 200
+COMPARED = T.StructType([T.StructField("fingerprint", T.StringType()), T.StructField("likeness", T.DoubleType()),
+                         T.StructField("removed", T.ArrayType(T.LongType())), T.StructField("added", T.ArrayType(T.LongType()))])
 
 
 def passage_digests(text: str) -> np.ndarray:
@@ -96,17 +100,18 @@ def _flat(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.concatenate(lists) if lists else np.empty(0, np.uint64)
 
 
-def compare_batch(old: list[str], new: list[str]) -> pd.DataFrame:
-    """Fingerprints of both versions of each text, their likeness, and the digests that differ."""
-    before, after = [passage_digests(t) for t in old], [passage_digests(t) for t in new]
-    prints = []
-    for side in (before, after):
-        sketch = Sketches(len(side), CELLS)
-        sketch.add(*_flat(side))
-        prints.append(sketch.rows())
-    removed: list[np.ndarray] = [np.empty(0, np.int64)] * len(old)
+def fingerprints(digests: list[np.ndarray]) -> list[str]:
+    """The table of each text, given by its passage digests, as hex digits."""
+    sketch = Sketches(len(digests), CELLS)
+    sketch.add(*_flat(digests))
+    return sketch.rows()
+
+
+def differences(before: list[np.ndarray], after: list[np.ndarray]) -> pd.DataFrame:
+    """``likeness`` of each two lists of passage digests, and the digests ``removed`` and ``added``."""
+    removed: list[np.ndarray] = [np.empty(0, np.int64)] * len(before)
     added = list(removed)
-    todo, cells = np.arange(len(old)), CELLS
+    todo, cells = np.arange(len(before)), CELLS
     while len(todo):
         difference = Sketches(len(todo), cells)
         difference.add(*_flat([before[i] for i in todo]))
@@ -122,17 +127,29 @@ def compare_batch(old: list[str], new: list[str]) -> pd.DataFrame:
         todo, cells = todo[~solved], 2 * cells
     total = np.array([len(a) + len(b) for a, b in zip(before, after)], dtype=float)
     apart = np.array([len(a) + len(b) for a, b in zip(removed, added)], dtype=float)
-    return pd.DataFrame({"fingerprint": prints[0], "other_fingerprint": prints[1],
-                         "likeness": 1 - apart / np.maximum(total, 1), "removed": removed, "added": added})
-
-
-def compare_versions(old: Column, new: Column) -> Column:
-    """A struct with both fingerprints, ``likeness`` (0 to 1) and the digests ``removed`` and ``added``."""
-    @F.pandas_udf(COMPARED)
-    def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for before, after in batches:
-            parts = [compare_batch(before.iloc[i:i + BATCH_TEXTS].tolist(), after.iloc[i:i + BATCH_TEXTS].tolist())
-                     for i in range(0, len(before), BATCH_TEXTS)]
-            yield pd.concat(parts, ignore_index=True) if parts else compare_batch([], [])
-
-    return compared(F.coalesce(old, F.lit("")), F.coalesce(new, F.lit("")))
+    return pd.DataFrame({"likeness": 1 - apart / np.maximum(total, 1), "removed": removed, "added": added})
+
+
+def compare_versions(rows: DataFrame, text: str, others: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, the ``fingerprint`` of column ``text``, and a struct for each column of ``others``.
+
+    The struct, named as its column, holds that version's ``fingerprint``, its ``likeness`` to ``text`` (0 to 1),
+    and the passage digests ``removed`` from ``text`` and ``added`` to it.
+    """
+    schema = T.StructType([*[rows.schema[c] for c in keep], T.StructField("fingerprint", T.StringType()), *[T.StructField(c, COMPARED) for c in others]])
+    target = to_arrow_schema(schema)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(start, BATCH_TEXTS)
+                own, *versions = ([passage_digests(t or "") for t in part.column(c).to_pylist()] for c in (text, *others))
+                columns = [part.column(c) for c in keep] + [pa.array(fingerprints(own))]
+                for i, name in enumerate(others):
+                    found = differences(own, versions[i])
+                    fields = [fingerprints(versions[i]), *(found[c] for c in ("likeness", "removed", "added"))]
+                    kind = target.field(name).type
+                    columns.append(pa.StructArray.from_arrays([pa.array(list(values), type=f.type) for values, f in zip(fields, kind)], fields=list(kind)))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return rows.select(*keep, text, *others).mapInArrow(compared, schema)

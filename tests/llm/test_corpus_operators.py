@@ -14,6 +14,7 @@ import xxhash
 
 from gaugework.llm import byte_bpe, chat_format, line_dedup, mixing, paragraph_sketch, quality_rules, sharding, simhash
 from gaugework.llm.license_scan import document_licenses
+from gaugework.llm.neighbours import with_next_text
 from gaugework.llm.quality_classifier import score_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, token_ids string, shard int"
@@ -233,13 +234,27 @@ def test_licenses(docs, texts):
     assert (row["base_labels"], row["labels"], row["score"]) == ("apache-2,mit", "apache-2,mit", 1.0)
 
 
-def test_version_likeness():
-    old = [_prose(1, 300), "", "same. text", _prose(2, 100)]
-    new = [_prose(1, 300) + "\nOne line more", "", "same. text", _prose(3, 100)]
-    found = paragraph_sketch.compare_batch(old, new)
-    assert [len(x) for x in found["added"]][:3] == [1, 0, 0] and found["likeness"][1] == found["likeness"][2] == 1
-    assert found["likeness"][0] > 0.9 > 0.1 > found["likeness"][3]
-    assert found["fingerprint"][2] == found["other_fingerprint"][2]
+def test_version_likeness(spark):
+    old = [_prose(1, 300), "", "same. text", _prose(2, 100), None, _prose(4, 9000)]
+    new = [_prose(1, 300) + "\nOne line more", "", "same. text", _prose(3, 100), "one. two", _prose(4, 9000)[:-5000]]
+    rows = spark.createDataFrame([(i, a, b, a) for i, (a, b) in enumerate(zip(old, new))], "doc_id long, text string, new string, again string")
+    for row in paragraph_sketch.compare_versions(rows, "text", ["new", "again"], ["doc_id"]).collect():
+        before, after = (Counter(map(str.strip, paragraph_sketch.PASSAGE.findall(t[row["doc_id"]] or ""))) for t in (old, new))
+        before.pop("", None), after.pop("", None)
+        gone, come = (before - after).total(), (after - before).total()
+        assert (len(row["new"]["removed"]), len(row["new"]["added"])) == (gone, come)
+        assert row["new"]["likeness"] == pytest.approx(1 - (gone + come) / max(1, before.total() + after.total()))
+        assert row["again"]["likeness"] == 1 and row["again"]["fingerprint"] == row["fingerprint"]
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 700])
+def test_next_text(spark, n):
+    ids = np.random.default_rng(n).choice(10**9, n, replace=False).tolist()
+    rows = spark.createDataFrame([(i, f"t{i}" if i % 7 else None) for i in ids] + [(None, "no id")], "doc_id long, text string").repartition(5)
+    ordered = sorted(ids, reverse=True)
+    expected = {i: f"t{after}" if after % 7 else None for i, after in zip(ordered, ordered[1:] + ordered[:1])}
+    found = with_next_text(rows).collect()
+    assert {r["doc_id"]: r["next_text"] for r in found} == expected and len(found) == n
 
 
 def test_conversations_read_back(spark):
