@@ -214,9 +214,12 @@ def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 def encode(docs: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "token_ids",
            pattern: str = PATTERN) -> DataFrame:
-    """``docs`` with the token ids of each whole text in the place of the text."""
+    """``docs`` with the token ids of each whole text in the place of the text.
+
+    A column of ``docs`` that is already named ``ids`` is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((tokens, PairTable(tokens)))  # as large as the vocabulary
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, ids)]
     source = docs.select(*others, F.coalesce(F.col(text), F.lit("")).alias(text))
     schema = T.StructType([*source.select(*others).schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
 

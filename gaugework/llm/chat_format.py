@@ -1,14 +1,14 @@
 """Conversations written as training text, with typed content parts and a loss mask.
 
 A turn's content is a list of typed parts: text, image, audio or document.  Parts are
-visited in order; text is escaped, any other part becomes a numbered placeholder, its
+visited in order; text is escaped, any other part becomes a numbered placeholder with its type, its
 reference goes to the attachment list, and its expanded token count is recorded.  Turns
 are framed by control strings::
 
     <|turn|>user
     What is this? <|image:0|><|end|>
 
-A control string inside a text would break the frame, so texts are escaped with a
+A control string inside a text, a role or a type would break the frame, so all are escaped with a
 backslash code that can be undone exactly.  The loss mask lists the spans, in code
 points, that hold assistant text.
 
@@ -44,10 +44,16 @@ def _escape_role(role: Column) -> Column:
     return F.replace(escape(role), F.lit("\n"), F.lit("\\n"))
 
 
+def _escape_type(kind: Column) -> Column:
+    return F.replace(escape(kind), F.lit("|"), F.lit("\\p"))
+
+
 def unescape(text: Column) -> Column:
     """The inverse of ``escape``: pairs of backslashes are set aside before the codes are read."""
     def plain(piece: Column) -> Column:
-        return F.replace(F.replace(piece, F.lit("\\l"), F.lit("<")), F.lit("\\n"), F.lit("\n"))
+        for code, char in (("\\l", "<"), ("\\n", "\n"), ("\\p", "|")):
+            piece = F.replace(piece, F.lit(code), F.lit(char))
+        return piece
 
     return F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\")
 
@@ -91,7 +97,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     def visit(content: Column, before: Column) -> Column:
         number = lambda i: before + F.size(F.filter(F.slice(content, 1, i), lambda p: ~_is_text(p)))
         return F.array_join(F.transform(content, lambda p, i: F.when(_is_text(p), escape(F.coalesce(p["text"], F.lit(""))))
-                                        .otherwise(F.concat(F.lit("<|"), p["type"], F.lit(":"),
+                                        .otherwise(F.concat(F.lit("<|"), _escape_type(p["type"]), F.lit(":"),
                                                             number(i).cast("string"), F.lit("|>")))), "")
 
     framed = counted.select("conv_id", "_files", F.transform("_turns", lambda t, i: F.struct(
@@ -116,16 +122,49 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.aggregate("_files", F.lit(0).cast("long"), lambda n, p: n + _expanded_tokens(p)).alias("attachment_tokens"))
 
 
+def _frames(formatted: Column) -> Column:
+    """The turns of a formatted conversation as (role, body), both as written."""
+    frames = F.filter(F.split(formatted, r"<\|turn\|>"), lambda x: x != "")
+    return F.transform(frames, lambda x: F.struct(
+        F.substring_index(x, "\n", 1).alias("role"),
+        F.substring(x, F.instr(x, "\n") + 1, F.char_length(x) - F.instr(x, "\n") - (len(END) + 1)).alias("body")))
+
+
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, as a list of (role, text) with escapes undone.
 
-    Placeholders of attachments stay in the text as written.
+    Placeholders of attachments stay in the text as written; ``read_parts`` tells them from text.
     """
-    frames = F.filter(F.split(formatted, r"<\|turn\|>"), lambda x: x != "")
-    return F.transform(frames, lambda x: F.struct(
-        unescape(F.substring_index(x, "\n", 1)).alias("role"),
-        unescape(F.substring(x, F.instr(x, "\n") + 1,
-                             F.char_length(x) - F.instr(x, "\n") - (len(END) + 1))).alias("text")))
+    return F.transform(_frames(formatted), lambda t: F.struct(unescape(t["role"]).alias("role"), unescape(t["body"]).alias("text")))
+
+
+def read_parts(formatted: Column) -> Column:
+    """The turns of a formatted conversation, as a list of (role, content).
+
+    Content is a list of parts: ``type``, ``text`` (null for an attachment) and ``number``, the
+    attachment's place in the attachment list (null for text).  Texts that follow each other come
+    back as one, and empty ones are left out.
+    """
+    def part(kind: Column, text: Column, number: Column) -> Column:
+        return F.struct(kind.alias("type"), text.alias("text"), number.cast("int").alias("number"))
+
+    def said(text: Column) -> Column:
+        return part(F.lit("text"), unescape(text), F.lit(None))
+
+    def placed(piece: Column) -> Column:
+        """``|type:number|>`` and the text after it."""
+        mark = F.substring_index(piece, "|>", 1)
+        number = F.substring_index(mark, ":", -1)
+        kind = F.substring(mark, F.lit(2), F.char_length(mark) - F.char_length(number) - 2)
+        return F.array(part(unescape(kind), F.lit(None).cast("string"), number),
+                       said(F.substring(piece, F.char_length(mark) + 3, F.char_length(piece))))
+
+    # Escaped text holds no "<", so each one begins a placeholder.
+    def content(body: Column) -> Column:
+        pieces = F.transform(F.split(body, "<"), lambda x, i: F.when(i == 0, F.array(said(x))).otherwise(placed(x)))
+        return F.filter(F.flatten(pieces), lambda p: p["number"].isNotNull() | (p["text"] != ""))
+
+    return F.transform(_frames(formatted), lambda t: F.struct(unescape(t["role"]).alias("role"), content(t["body"]).alias("content")))
 
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:

@@ -11,7 +11,7 @@ groups at the expense of large ones.
 
 Everything runs as DataFrame expressions; only the cell table is shuffled.
 
-Edge cases: null groups form a group of their own.  Targets that the filled cells cannot reach
+Edge cases: null groups form a group of their own, apart from empty names.  Targets that the filled cells cannot reach
 are approached until a pass brings no more gain.  Null and empty texts count one token.  The
 draw depends on doc_id alone, so repeated rows share their fate; rows without an id draw alike.
 An empty table gives an empty result.
@@ -68,7 +68,7 @@ def rake(cells: DataFrame, groups: tuple[str, ...] = GROUPS) -> DataFrame:
 
 def sampling_chances(docs: DataFrame, evenness: float = EVENNESS) -> DataFrame:
     """``docs`` (with ``tokens`` and the group columns) with ``chance``, the calibrated probability."""
-    keyed = docs.withColumns({f"_{g}": F.coalesce(F.col(g).cast("string"), F.lit("")) for g in GROUPS})
+    keyed = docs.withColumns({f"_{g}": F.coalesce(F.concat(F.lit("="), F.col(g).cast("string")), F.lit("")) for g in GROUPS})
     cells = keyed.groupBy(*[F.col(f"_{g}").alias(g) for g in GROUPS]).agg(F.sum("tokens").alias("tokens"))
     for group in GROUPS:
         sums = F.sum("tokens").over(Window.partitionBy(group))

@@ -10,7 +10,7 @@ Only the key, the size and a row number travel; texts stay where they are.
 
 Edge cases: null keys come first and are spread like any repeated key.  Repeated rows take
 places of their own.  With fewer records than shards some shards stay empty.  An empty table
-gives an empty result.  Further columns are kept.
+gives an empty result.  Further columns are kept, but columns named ``shard`` or ``slot`` are replaced.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def shard_by_size(records: DataFrame, shards: int, key: str = "doc_id", size: st
     placed = cut_lineage(placed)
     starts = placed.groupBy("shard").agg(F.min("_place").alias("_start"))
     return (placed.join(F.broadcast(starts), "shard").withColumn("slot", (F.col("_place") - F.col("_start")).cast("long"))
-            .select(*records.columns, "shard", "slot"))
+            .select(*[c for c in records.columns if c not in ("shard", "slot")], "shard", "slot"))
 
 
 def document_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
