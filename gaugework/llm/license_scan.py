@@ -34,20 +34,45 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# How a version of a GNU licence is introduced, and what stands between a Creative Commons name and "License".
+GNU = "[[as published by the Free Software Foundation]], [[either]]"
+EDITION = "[[4.0]] [[3.0]] [[2.5]] [[2.0]] [[International]] [[Unported]] [[Generic]]"
+
 # Longer wording, with the parts that projects change or leave out marked.
 TEMPLATES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     " and associated documentation files [[(the \"Software\")]], to deal in the Software without restriction": "mit",
+    "Permission to use, copy, modify, [[and]] [[or]] distribute this software for any purpose with or without fee"
+    " is hereby granted": "isc",
     "Licensed under the Apache License, Version 2.0 [[(the \"License\")]]": "apache-2",
-    "[[This work is]] licensed under [[the terms of]] the GNU General Public License [[as published by the"
-    " Free Software Foundation]], [[either]] version 3": "gpl-3",
-    "[[This work is]] licensed under [[the terms of]] the GNU General Public License [[as published by the"
-    " Free Software Foundation]], [[either]] version 2": "gpl-2",
+    f"GNU General Public License {GNU} version 3": "gpl-3",
+    "GNU General Public License v3": "gpl-3",
+    f"GNU General Public License {GNU} version 2": "gpl-2",
+    "GNU General Public License v2": "gpl-2",
+    f"GNU Lesser General Public License {GNU} version 3": "lgpl-3",
+    "GNU Lesser General Public License v3": "lgpl-3",
+    f"GNU Lesser General Public License {GNU} version 2.1": "lgpl-2.1",
+    "GNU Lesser General Public License v2.1": "lgpl-2.1",
+    f"GNU Affero General Public License {GNU} version 3": "agpl-3",
+    "GNU Affero General Public License v3": "agpl-3",
+    # The opening is common to many licences; what follows the second condition tells the variants apart.
     "Redistribution and use in source and binary forms, with or without modification, are permitted"
-    " provided that the following conditions are met": "bsd",
-    "licensed under [[a]] [[the]] Creative Commons Attribution <<3>> License": "cc-by",
+    " provided that the following conditions are met": "bsd-style",
+    "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY <<12>> \"AS IS\"": "bsd-2",
+    "materials provided with the distribution. [[3.]] Neither the name of <<12>> nor the names of its contributors"
+    " may be used to endorse or promote products": "bsd-3",
+    "All advertising materials mentioning features or use of this software must display the following"
+    " acknowledgement": "bsd-4",
+    f"Creative Commons Attribution {EDITION} License": "cc-by",
+    "Creative Commons Attribution-ShareAlike": "cc-by-sa",
+    "Creative Commons Attribution-NoDerivatives": "cc-by-nd",
+    f"Creative Commons Attribution-NonCommercial {EDITION} License": "cc-by-nc",
+    "Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd",
+    "CC0 1.0 Universal": "cc0",
+    "This is free and unencumbered software released into the public domain": "unlicense",
+    "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
     "Copyright <<12>> All rights reserved": "all-rights-reserved",
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
 }
 
 FOUND = "array<struct<template:int,start:long,words:long>>"
@@ -59,6 +84,7 @@ class TokenAutomaton:
     def __init__(self, template: str):
         self.words: list[bytes | None] = []  # None stands for any word
         self.skips: dict[int, list[int]] = {}
+        self.done = [0]  # mandatory words before each state
         opened: list[int] = []
         for mark in MARKUP.findall(template):
             if mark == "[[":
@@ -69,8 +95,11 @@ class TokenAutomaton:
                 for _ in range(int(mark[2:-2])):
                     self.skips.setdefault(len(self.words), []).append(len(self.words) + 1)
                     self.words.append(None)
+                    self.done.append(self.done[-1])
             else:
-                self.words += WORD.findall(mark.lower().encode())
+                for word in WORD.findall(mark.lower().encode()):
+                    self.words.append(word)
+                    self.done.append(self.done[-1] + (not opened))
         self.first = {self.words[i] for i in self._open({0}) if i < len(self.words)}
 
     def _open(self, states: set[int]) -> set[int]:
@@ -84,7 +113,7 @@ class TokenAutomaton:
         return states
 
     def match(self, words: list[bytes], start: int) -> tuple[int, float]:
-        """Words taken when the template is accepted at ``start`` (0: not), and how far it got, 0 to 1."""
+        """Words taken when the template is accepted at ``start`` (0: not), and the part of its mandatory words seen."""
         states, end, reached = self._open({0}), len(self.words), 0
         for at in range(start, len(words)):
             word = words[at]
@@ -94,14 +123,14 @@ class TokenAutomaton:
             if not states:
                 break
             reached = max(reached, max(states))
-        return 0, reached / end
+        return 0, self.done[reached] / self.done[end]
 
 
 def scan_licenses(docs: DataFrame, templates: list[str], keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """The ``keep`` columns with ``n_words``, ``found`` (template number, start, words) and ``reached``.
 
     ``found`` has every place where a template is accepted.  ``reached`` is the largest part of
-    a template seen in a row anywhere in the text, 1 once one is accepted.
+    a template's mandatory words seen in a row anywhere in the text, 1 once one is accepted.
     """
     automata = [TokenAutomaton(t) for t in templates]
     starts: dict[bytes, list[int]] = {}

@@ -234,6 +234,31 @@ def test_licenses(docs, texts):
     assert (row["base_labels"], row["labels"], row["score"]) == ("apache-2,mit", "apache-2,mit", 1.0)
 
 
+def test_usual_license_notices(spark):
+    conditions = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+                  " following conditions are met: ... other materials provided with the distribution.\n")
+    said = {
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the\n"
+        "# Free Software Foundation, either version 3 of the License, or any later version": "gpl-3",
+        "GNU General Public License v3.0": "gpl-3",
+        "GNU General Public License, version 2": "gpl-2",
+        "the GNU Lesser General Public License version 2.1": "lgpl-2.1",
+        "a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "a Creative Commons Attribution 4.0 International License": "cc-by",
+        "a Creative Commons Attribution-NonCommercial 3.0 Unported License": "cc-by-nc",
+        conditions + "THIS SOFTWARE IS PROVIDED BY THE AUTHORS ``AS IS''": "bsd-2,bsd-style",
+        conditions + "3. Neither the name of the Example Institute nor the names of its contributors may be used to endorse or promote"
+                     " products derived from it": "bsd-3,bsd-style",
+        "Copyright (c) 2020 Some Made-up Company. All rights reserved.": "all-rights-reserved",
+        "Copyright " + "word " * 13 + "all rights reserved": "",
+        "GNU General Public License, the version 3": "",
+        "copyright law is a broad topic": "",
+    }
+    rows = document_licenses(spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")).collect()
+    assert {list(said)[r["doc_id"]]: r["labels"] for r in rows} == said
+    assert rows[-1]["score"] == pytest.approx(0.25) and all(r["score"] == 1 for r in rows if r["labels"])
+
+
 def test_version_likeness(spark):
     old = [_prose(1, 300), "", "same. text", _prose(2, 100), None, _prose(4, 9000)]
     new = [_prose(1, 300) + "\nOne line more", "", "same. text", _prose(3, 100), "one. two", _prose(4, 9000)[:-5000]]
