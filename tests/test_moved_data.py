@@ -5,12 +5,29 @@ from __future__ import annotations
 import glob
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
-from gaugework.schemas import RAW_READING_COLUMNS
+from gaugework.operators import revisions
+from gaugework.schemas import RAW_READING_COLUMNS, RAW_READINGS
 from gaugework.sources import sinks
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("choose", [
+    revisions.latest_revision], ids=["latest"])
+def test_plain_readings_are_shuffled_once_before_they_are_grouped(spark, choose):
+    rows = [tuple(["a", "S-1", "00060", "00003", "2024-01-01", str(i), "m", "Approved", None, f"2024-02-0{i}T00:00:00Z"]) for i in (1, 2)]
+    chosen = choose(spark.createDataFrame(rows, RAW_READINGS))
+    plan = _plan(chosen)
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]
+    assert {r["id"] for r in chosen.collect()} == {"a"}
+
+
 def test_csv_files_are_compressed_and_bounded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "CSV_ROWS_PER_FILE", 10)
     df = spark.range(25).coalesce(1).select(F.col("id").cast("string").alias(RAW_READING_COLUMNS[0]))
