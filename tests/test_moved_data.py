@@ -18,7 +18,8 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("choose", [
-    revisions.latest_revision], ids=["latest"])
+    revisions.dedupe_exact_rows, revisions.latest_revision,
+    ], ids=["repeats", "latest"])
 def test_plain_readings_are_shuffled_once_before_they_are_grouped(spark, choose):
     rows = [tuple(["a", "S-1", "00060", "00003", "2024-01-01", str(i), "m", "Approved", None, f"2024-02-0{i}T00:00:00Z"]) for i in (1, 2)]
     chosen = choose(spark.createDataFrame(rows, RAW_READINGS))
