@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gaugework.operators.joins import derived_side, join_on_keys
 from gaugework.operators.series import SERIES
-from gaugework.workspace import cut_lineage
+from gaugework.workspace import stored_table
 
 # Factors that turn the MAD and the mean absolute deviation into a standard deviation
 # for normally distributed values.
@@ -52,9 +52,9 @@ def anomaly_scores(clean: DataFrame, threshold: float = SUSPECT_THRESHOLD, accur
     """Every cleaned reading with its series median and MAD, its score and a suspect flag.
 
     The readings are read three times (medians, deviations, scores), so the five
-    columns used are checkpointed once rather than parsed and joined three times.
+    columns used are stored once rather than parsed and joined three times.
     """
-    values = cut_lineage(clean.select("id", *SERIES, "time", "value"))
+    values = stored_table(clean.select("id", *SERIES, "time", "value"), "values")
     params = derived_side(series_center_scale(values, accuracy))
     scored = join_on_keys(values, params, list(SERIES), "left")
     score = F.coalesce(F.abs(F.col("value") - F.col("median")) / F.col("scale"), F.lit(0.0))
