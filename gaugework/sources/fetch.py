@@ -41,6 +41,7 @@ RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+REQUESTS_PER_TASK = 20
 RETRY_STATUSES = frozenset({0, 429, 500, 502, 503, 504})
 
 
@@ -111,9 +112,10 @@ def fetch_pages(requests: DataFrame, transport: Transport, max_attempts: int = 4
     ``params`` is a ``map<string,string>`` of query parameters for the first page;
     later pages use the ``next`` link as given.  The result is lazy: the requests
     run when it is written, which should be once.  Check the stored attempts with
-    ``require_complete``.
+    ``require_complete``.  Unless ``partitions`` is given, a task gets about ``REQUESTS_PER_TASK``
+    requests, so that tasks stay short however many requests there are.
     """
-    n = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    n = partitions or max(requests.sparkSession.sparkContext.defaultParallelism, requests.count() // REQUESTS_PER_TASK + 1)
     dealt = requests.select("request_key", "url", "params").repartition(n, "request_key")
     return dealt.mapInPandas(_run_requests(transport, max_attempts, backoff_seconds), RESPONSES)
 

@@ -112,3 +112,9 @@ def test_fetch_dimensions_parses_and_reuses_the_stored_copy(spark):
     assert {tuple(r) for r in again.collect()} == want
     stations = spark.read.parquet(f"{out}/dimensions/stations")
     assert stations.where(F.col("geometry").isNotNull()).count() == 1
+
+
+def test_more_requests_get_more_tasks(spark):
+    requests = spark.range(400).select(F.col("id").cast("string").alias("request_key"), F.lit("u").alias("url"),
+                                       F.lit(None).cast("map<string,string>").alias("params"))
+    assert fetch.fetch_pages(requests, lambda url, params: (200, "{}")).rdd.getNumPartitions() == 400 // fetch.REQUESTS_PER_TASK + 1
