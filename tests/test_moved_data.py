@@ -8,9 +8,12 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from gaugework.operators import revisions
-from gaugework.schemas import RAW_READING_COLUMNS, RAW_READINGS
+from gaugework import workspace
+from gaugework.operators import revisions, score_check, water
+from gaugework.plans import jobs
+from gaugework.schemas import RAW_READING_COLUMNS, RAW_READINGS, TABLE_SCHEMAS
 from gaugework.sources import sinks
+from gaugework.streaming import jobs as stream_jobs
 
 
 def _plan(df) -> str:
@@ -41,3 +44,27 @@ def test_csv_files_are_compressed_and_bounded(spark, tmp_path, monkeypatch):
             sizes.append(sum(1 for _ in lines))
     assert sorted(sizes) == [5, 10, 10]
     assert sorted(int(r["id"]) for r in sinks.read_csv(spark, str(tmp_path / "csv"), df.schema).collect()) == list(range(25))
+
+
+def _readings(spark, rows: int):
+    """Made-up readings of one station and parameter, one a day."""
+    day = F.date_format(F.date_add(F.lit("2024-01-01"), F.col("id").cast("int")), "yyyy-MM-dd")
+    return spark.range(rows).select(
+        F.concat(F.lit("r"), "id").alias("id"), F.lit("S-1").alias("monitoring_location_id"), F.lit("00071").alias("parameter_code"),
+        F.lit("10003").alias("statistic_id"), day.alias("time"), F.lit("1.5").alias("value"), F.lit("m").alias("unit_of_measure"),
+        F.lit("Approved").alias("approval_status"), F.lit(None).cast("array<string>").alias("qualifier"),
+        F.lit("2025-01-01T00:00:00Z").alias("last_modified"))
+
+
+def _stored(spark, root: str, readings) -> None:
+    readings.write.parquet(f"{root}/daily_readings.parquet")
+    for name in ("station_features", "parameter_catalog", "statistic_catalog", "reading_pages"):
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_readings_are_dealt_out_before_they_get_their_labels(spark, out_dir, monkeypatch):
+    _stored(spark, out_dir, _readings(spark, 40))
+    moved, deal = [], sinks.dealt_by_time
+    monkeypatch.setattr(sinks, "dealt_by_time", lambda df, rows: moved.append((df.columns, rows)) or deal(df, rows))
+    assert jobs.clean_readings(spark, out_dir, output_dir=f"{out_dir}/out").count() == 40
+    assert moved == [([c for c in RAW_READING_COLUMNS if c != "qualifier"], 40)]
