@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gaugework.functions import parse_time, parse_value
 from gaugework.functions.numeric import exact_mean_parts, mean_from_parts
 
+# The columns of a reading that the daily table depends on.
+READING_COLUMNS = ("id", "monitoring_location_id", "parameter_code", "statistic_id", "time", "value", "approval_status", "last_modified")
 MEAN = "10003"
 DISCHARGE, CELSIUS, FAHRENHEIT = "00071", "00012", "00013"
 # Lowest and highest possible discharge and water temperature (degrees Celsius).
@@ -42,7 +44,10 @@ def daily_water_table(judged: DataFrame) -> DataFrame:
 
     means = [mean(name) for name in LIMITS]
     approved = F.bool_and(F.coalesce(F.col("approval_status") == "Approved", F.lit(False)))
-    days = judged.where("reason is null").groupBy("monitoring_location_id", "day").agg(*[a for aggs, _ in means for a in aggs], approved.alias("approved"))
+    # Few readings share a station and day, so sums before the shuffle would only be wider than the readings.
+    dealt = (judged.where("reason is null").select("monitoring_location_id", "day", "measure", "value", "approval_status")
+             .repartition("monitoring_location_id", "day"))
+    days = dealt.groupBy("monitoring_location_id", "day").agg(*[a for aggs, _ in means for a in aggs], approved.alias("approved"))
     return days.select("monitoring_location_id", "day", *[value for _, value in means], "approved")
 
 

@@ -56,6 +56,24 @@ def _readings(spark, rows: int):
         F.lit("2025-01-01T00:00:00Z").alias("last_modified"))
 
 
+def test_partitions_that_are_sorted_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_PARTITION", 50)
+    readings = _readings(spark, 1_000)
+    for dealt in (revisions.dealt_by_id(readings), sinks.dealt_by_time(readings, 1_000)):
+        assert dealt.rdd.getNumPartitions() == 21
+        assert dealt.count() == 1_000
+
+
+def test_water_table_moves_only_the_columns_it_needs(spark):
+    pages = _readings(spark, 3).select("*", F.current_timestamp().alias("fetched_at"), F.lit(1).cast("long").alias("page_id"), F.lit(0).alias("pos"))
+    merged = revisions.merge_revisions(_readings(spark, 5), pages, water.READING_COLUMNS)
+    assert merged.columns == [*water.READING_COLUMNS, "source"]
+    assert sorted(r["source"] for r in merged.collect()) == ["page"] * 3 + ["stored"] * 2
+    days = _plan(water.daily_water_table(water.judged_readings(merged)))
+    assert days.count("Exchange") == 2 and "Aggregate(key=[monitoring_location_id" not in days.split("Exchange", 1)[1]
+    assert "Aggregate(key" in days
+
+
 def _stored(spark, root: str, readings) -> None:
     readings.write.parquet(f"{root}/daily_readings.parquet")
     for name in ("station_features", "parameter_catalog", "statistic_catalog", "reading_pages"):
