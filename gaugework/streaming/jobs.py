@@ -183,14 +183,20 @@ def stream_merge_revisions(spark: SparkSession, root: str, source: str | None =
     """
     checkpoint, out = _dirs(spark, "stream_merge_revisions", root, output_dir)
 
+    def merged_so_far(session: SparkSession) -> DataFrame | None:
+        stored = current_table(session, out, MERGE_CANDIDATES)
+        return stored if stored.limit(1).count() else None
+
     def upsert(batch: DataFrame, _: int) -> None:
         session = batch.sparkSession
         arriving = revisions.page_candidates(page_io.page_readings_with_fetch(batch))
-        replace_table(revisions.current_versions(current_table(session, out, MERGE_CANDIDATES).unionByName(arriving)), out)
+        # The first batch is merged with the readings as they are, which saves a merge of their own.
+        before = merged_so_far(session) or revisions.stored_candidates(tables.readings(session, root))
+        replace_table(revisions.current_versions(before.unionByName(arriving)), out)
 
-    if not current_table(spark, out, MERGE_CANDIDATES).limit(1).count():
-        replace_table(revisions.current_versions(revisions.stored_candidates(tables.readings(spark, root))), out)
     stream = file_stream(spark, source or tables.table_path(root, "reading_pages"), READING_PAGES,
                          max_files_per_trigger)
     run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    if merged_so_far(spark) is None:  # no page has arrived yet
+        replace_table(revisions.current_versions(revisions.stored_candidates(tables.readings(spark, root))), out)
     return current_table(spark, out, MERGE_CANDIDATES).select(*RAW_READING_COLUMNS, "source")

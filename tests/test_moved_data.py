@@ -86,3 +86,15 @@ def test_readings_are_dealt_out_before_they_get_their_labels(spark, out_dir, mon
     monkeypatch.setattr(sinks, "dealt_by_time", lambda df, rows: moved.append((df.columns, rows)) or deal(df, rows))
     assert jobs.clean_readings(spark, out_dir, output_dir=f"{out_dir}/out").count() == 40
     assert moved == [([c for c in RAW_READING_COLUMNS if c != "qualifier"], 40)]
+
+
+def test_stream_merges_the_stored_readings_once(spark, out_dir):
+    _stored(spark, out_dir, _readings(spark, 40))
+    # One made-up page that revises a reading.
+    body = '{"features": [{"id": "r0", "properties": {"id": "r0", "value": "2", "last_modified": "2025-02-01T00:00:00Z"}}]}'
+    spark.createDataFrame([(1, body)], "page_id long, body string").select(*[
+        F.col(f.name) if f.name in ("page_id", "body") else F.lit({"http_status": 200}.get(f.name)).cast(f.dataType).alias(f.name)
+        for f in TABLE_SCHEMAS["reading_pages"]]).write.mode("overwrite").parquet(f"{out_dir}/reading_pages.parquet")
+    merged = stream_jobs.stream_merge_revisions(spark, out_dir, output_dir=f"{out_dir}/out")
+    assert {r["id"]: r["value"] for r in merged.collect()} == {"r0": "2"} | {f"r{i}": "1.5" for i in range(1, 40)}
+    assert len(glob.glob(f"{out_dir}/out/stream_merge_revisions/output/version=*")) == 1
