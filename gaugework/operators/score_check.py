@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugework.functions import parse_instant, parse_value
 from gaugework.operators.ranking import running_sums
+from gaugework.operators.revisions import dealt_by_id
 from gaugework.schemas import RAW_READING_COLUMNS
 
 
@@ -22,7 +23,7 @@ def first_versions(readings: DataFrame) -> DataFrame:
     ``corrected`` is null where the first value can't be read.
     """
     order = F.struct(parse_instant("last_modified").alias("instant"), "last_modified")
-    ends = readings.groupBy("id").agg(F.min_by(F.struct(*RAW_READING_COLUMNS), order).alias("first"), F.max_by(F.struct("value"), order).alias("now"))
+    ends = dealt_by_id(readings.select(*RAW_READING_COLUMNS)).groupBy("id").agg(F.min_by(F.struct(*RAW_READING_COLUMNS), order).alias("first"), F.max_by(F.struct("value"), order).alias("now"))
     before, after = parse_value(F.col("first.value")), parse_value(F.col("now.value"))
     return ends.select("first.*", F.when(before.isNotNull(), ~before.eqNullSafe(after)).alias("corrected"))
 
@@ -33,7 +34,8 @@ def anomaly_score_check(versions: DataFrame, scores: DataFrame) -> DataFrame:
     ``versions`` come from ``first_versions``, ``scores`` from scoring them; a reading that joins repeat
     there counts once.  ``auc`` is null where no reading, or every reading, was corrected.
     """
-    once = scores.groupBy("id").agg(F.round(F.max("score"), 6).alias("score"), F.bool_or("suspect").alias("suspect"))
+    # Ids are close to unique, so the plain rows are dealt out before they are grouped.
+    once = scores.select("id", "score", "suspect").repartition("id").groupBy("id").agg(F.round(F.max("score"), 6).alias("score"), F.bool_or("suspect").alias("suspect"))
     judged = versions.where("corrected is not null").select("id", "parameter_code", "corrected").join(once, "id")
     tallies = judged.groupBy("parameter_code", "score").agg(
         F.count_if("corrected").alias("bad"), F.count_if(~F.col("corrected")).alias("good"),

@@ -22,7 +22,8 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("choose", [
     revisions.dedupe_exact_rows, revisions.latest_revision,
-    lambda readings: revisions.current_versions(revisions.stored_candidates(readings))], ids=["repeats", "latest", "merge"])
+    lambda readings: revisions.current_versions(revisions.stored_candidates(readings)), score_check.first_versions],
+    ids=["repeats", "latest", "merge", "first"])
 def test_plain_readings_are_shuffled_once_before_they_are_grouped(spark, choose):
     rows = [tuple(["a", "S-1", "00060", "00003", "2024-01-01", str(i), "m", "Approved", None, f"2024-02-0{i}T00:00:00Z"]) for i in (1, 2)]
     chosen = choose(spark.createDataFrame(rows, RAW_READINGS))
