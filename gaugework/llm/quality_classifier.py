@@ -93,12 +93,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
             .collect())
     if not rows:
         return NeighbourModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
+    good = np.array([float(r["quality"] == 1) for r in rows])
     counts = np.frombuffer(b"".join(r["shares"] for r in rows), dtype=np.float32).reshape(-1, TERMS)
-    rarity = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1
+    del rows  # each of these tables takes tens of megabytes of the driver
+    rarity = np.log((1 + len(good)) / (1 + (counts > 0).sum(axis=0))) + 1
     weighted = counts * rarity.astype(np.float32)
-    _, axes = np.linalg.eigh(weighted.T @ weighted)  # in ascending order of what they explain
+    alike = weighted.T @ weighted
+    del weighted
+    _, axes = np.linalg.eigh(alike)  # in ascending order of what they explain
     projection = (rarity[:, None] * axes[:, -DIMENSIONS:]).astype(np.float32)
-    return NeighbourModel(projection, _unit(counts @ projection), np.array([float(r["quality"] == 1) for r in rows]))
+    return NeighbourModel(projection, _unit(counts @ projection), good)
 
 
 def quality_score(model: NeighbourModel, text: Column, spark) -> Column:
