@@ -57,7 +57,8 @@ def test_run_equals_links_followed_one_by_one(spark, scale, out_dir):
                 k: float(f["properties"][k]) if f["properties"].get(k) is not None else None for k in ("altitude", "drainage_area")}},
                 "geometry": None} for f in features]
         pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{plain}/{name}.parquet")
-    pq.write_table(pq.read_table(f"{root}/reading_pages.parquet"), f"{plain}/reading_pages.parquet")
+    for name in ("reading_pages", "reading_reviews"):
+        pq.write_table(pq.read_table(f"{root}/{name}.parquet"), f"{plain}/{name}.parquet")
     expected = duck_rows(duck(plain), reference_sql.query("site_summary"))
     assert expected
     for _ in range(2):  # a rerun replaces everything with the same
