@@ -180,9 +180,27 @@ def test_similar_lines_are_found(spark):
                if abs(len(a) - len(b)) <= max(len(a), len(b)) // 5 and _edits(a, b) <= max(len(a), len(b)) // 5}
     rows = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
     kept = {r["doc_id"] for r in line_dedup.dedup_lines(rows).collect() if r["text"]}
-    # Only lines similar to an earlier one leave, and at least nine in ten of those do.
-    later = {j for _, j in similar}
-    assert set(range(len(lines))) - kept <= later and len(later - kept) >= 0.9 * len(later)
+    # Exactly the lines similar to an earlier one leave, unless two of them meet only through a later line.
+    first = list(range(len(lines)))
+    for i, j in sorted(similar):
+        low, high = sorted((first[i], first[j]))
+        first = [low if x == high else x for x in first]
+    assert kept == set(first)
+
+
+def test_lines_that_differ_in_their_longest_words_are_found(spark):
+    # Made-up lines of twenty words, four of them long; the second of each pair has other long words.
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(40):
+        short = ["".join(rng.choice(list("abcdefghij"), 4)) for _ in range(16)]
+        for doc_id in (i, 100 + i):
+            words = list(short)
+            for at in (3, 7, 11, 15):
+                words.insert(at, "".join(rng.choice(list("klmnopqrst"), 12)))
+            rows.append((doc_id, " ".join(words)))
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect() if r["text"]} == set(range(40))
 
 
 def test_unspaced_and_long_lines_are_compared(spark):
