@@ -7,8 +7,8 @@ of them by exact cosine products, block by block, and its nearest neighbours vot
 by similarity.
 
 The model is fitted on at most ``max_labelled`` labelled documents, drawn by a hash of
-their id.  That bound fixes the size of what is shared and fitted on the driver; scoring
-covers every document.
+their id.  That bound fixes the size of what one task fits and all tasks share; the driver
+only receives the finished model.  Scoring covers every document.
 
 Edge cases: a null or empty text resembles nothing, so its score is the share of good labels.
 Labels without a quality are left out, and a document with several counts as its worst one.
@@ -79,6 +79,19 @@ def _blocks(texts: pd.Series) -> Iterator[np.ndarray]:
         yield term_shares([t.encode() for t in texts.iloc[i:i + BLOCK_TEXTS]])
 
 
+def _fitted(rows: pd.DataFrame) -> pd.DataFrame:
+    """The parts of the model, in one row, fitted on ``doc_id``, ``quality`` and ``shares`` of the labelled documents."""
+    rows = rows.sort_values("doc_id")
+    good = (rows["quality"] == 1).to_numpy(dtype=np.float64)
+    counts = np.frombuffer(b"".join(rows["shares"]), dtype=np.float32).reshape(-1, TERMS)
+    rarity = np.log((1 + len(good)) / (1 + (counts > 0).sum(axis=0))) + 1
+    weighted = counts * rarity.astype(np.float32)
+    _, axes = np.linalg.eigh(weighted.T @ weighted)  # in ascending order of what they explain
+    projection = (rarity[:, None] * axes[:, -DIMENSIONS:]).astype(np.float32)
+    vectors = _unit(counts @ projection).astype(np.float32)
+    return pd.DataFrame({"projection": [projection.tobytes()], "vectors": [vectors.tobytes()], "good": [good.tobytes()]})
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> NeighbourModel:
     """A model of at most ``max_labelled`` of the documents in ``labels`` (``doc_id``, ``quality``)."""
     @F.pandas_udf("binary")
@@ -89,20 +102,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "quality", shares("text").alias("shares")).dropDuplicates(["doc_id"]).orderBy("doc_id")
-            .collect())
-    if not rows:
+            .select("doc_id", "quality", shares("text").alias("shares")).dropDuplicates(["doc_id"]))
+    found = rows.groupBy().applyInPandas(_fitted, "projection binary, vectors binary, good binary").first()
+    if not found:
         return NeighbourModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
-    good = np.array([float(r["quality"] == 1) for r in rows])
-    counts = np.frombuffer(b"".join(r["shares"] for r in rows), dtype=np.float32).reshape(-1, TERMS)
-    del rows  # each of these tables takes tens of megabytes of the driver
-    rarity = np.log((1 + len(good)) / (1 + (counts > 0).sum(axis=0))) + 1
-    weighted = counts * rarity.astype(np.float32)
-    alike = weighted.T @ weighted
-    del weighted
-    _, axes = np.linalg.eigh(alike)  # in ascending order of what they explain
-    projection = (rarity[:, None] * axes[:, -DIMENSIONS:]).astype(np.float32)
-    return NeighbourModel(projection, _unit(counts @ projection), good)
+    return NeighbourModel(np.frombuffer(found["projection"], np.float32).reshape(TERMS, -1),
+                          np.frombuffer(found["vectors"], np.float32).reshape(-1, DIMENSIONS), np.frombuffer(found["good"]))
 
 
 def quality_score(model: NeighbourModel, text: Column, spark) -> Column:

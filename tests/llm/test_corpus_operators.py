@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ import xxhash
 from gaugework.llm import byte_bpe, chat_format, line_dedup, mixing, paragraph_sketch, quality_rules, sharding, simhash
 from gaugework.llm.license_scan import document_licenses
 from gaugework.llm.neighbours import with_next_text
-from gaugework.llm.quality_classifier import score_documents
+from gaugework.llm.quality_classifier import fit, score_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, token_ids string, shard int"
 
@@ -109,6 +110,19 @@ def test_classifier_on_held_out_documents(spark):
     assert held and all(r["predicted"] == int(r["doc_id"] % 3 > 0) for r in held)
 
 
+def test_fitting_the_classifier_takes_little_of_the_driver(spark):
+    docs = spark.createDataFrame([(i, _prose(i, 20)) for i in range(100)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    tracemalloc.start()
+    try:
+        model = fit(docs, labels)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.good) == 100
+    assert most < 8_000_000
+
+
 def _print_of(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", text.translate({c: c + 32 for c in range(65, 91)}))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []
