@@ -202,6 +202,15 @@ def test_similar_lines_are_found(spark):
     assert kept == set(first)
 
 
+def test_keys_of_lines_travel_packed(spark):
+    # Made-up lines of thirty words; each has 13 word pairs and 3 blocks as keys.
+    rows = [(i, " ".join(_prose(i, 30).split())) for i in range(200)]
+    lines = line_dedup.coded_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    sent = line_dedup._sent_keys(lines, 4).collect()
+    assert sum(len(r["records"]) for r in sent) == 200 * 16 * 8
+    assert {r["bucket"] for r in sent} == {0, 1, 2, 3} and len(sent) <= 4 * lines.rdd.getNumPartitions()
+
+
 def test_lines_that_differ_in_their_longest_words_are_found(spark):
     # Made-up lines of twenty words, four of them long; the second of each pair has other long words.
     rng = np.random.default_rng(11)
